@@ -73,12 +73,13 @@ def holiday_table(spark: SparkSession, first_year: int, last_year: int) -> DataF
         rules.append(F.struct(F.make_date(year, F.lit(month), F.lit(day)).alias("date"),
                               F.lit(name).alias("holiday"), F.lit(p).alias("priority"),
                               active(lo, hi).alias("active")))
-    easter = easter_sunday(year)
+    easter = F.col("easter")
     for p, (name, offset, lo, hi) in enumerate(DANISH_EASTER_HOLIDAYS, len(DANISH_FIXED_HOLIDAYS)):
         rules.append(F.struct(F.date_add(easter, offset).alias("date"),
                               F.lit(name).alias("holiday"), F.lit(p).alias("priority"),
                               active(lo, hi).alias("active")))
     years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year"))
+    years = years.withColumn("easter", easter_sunday(year))
     return (years.select(F.inline(F.array(*rules)))
             .where("active").drop("active"))
 
