@@ -98,3 +98,16 @@ def working_day_spending(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_spend_forecast(spark: SparkSession, root: str) -> DataFrame:
     return fin.monthly_spend_forecast(_tx(spark, root))
+
+
+def budget_total_check(spark: SparkSession, root: str) -> DataFrame:
+    return fin.budget_total_check(_budget(spark, root))
+
+
+def transaction_category_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted categories for held-out and uncategorised rows; saves the model in the warehouse."""
+    from hearth.plans.categorise import transaction_category_prediction as run
+    from hearth.session import warehouse_root
+    out, accuracy = run(_tx(spark, root), model_path=warehouse_root(spark) + "/models/category_nb")
+    spark.conf.set("hearth.category_prediction.held_out_accuracy", f"{accuracy:.4f}")
+    return out

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearth.plans import location as loc
 from hearth.plans import tracking
 from hearth.plans.shared import calendar_dimension, time_of_day_dimension
-from hearth.session import use_utc, warehouse_root
+from hearth.session import checkpoint_root, use_utc, warehouse_root
 from hearth.sources.tables import read_table
 from hearth.sources.writers import publish_table, read_published
 
@@ -127,3 +127,9 @@ def activity_sessions(spark: SparkSession, root: str) -> DataFrame:
 def incremental_append(spark: SparkSession, root: str) -> DataFrame:
     """Rows the inclusive-cursor append keeps, computed as one batch job."""
     return tracking.incremental_append(_states(spark, root))
+
+
+def place_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from hearth.plans.places import place_clusters as run
+    checkpoint_root(spark)
+    return run(_states(spark, root))

@@ -381,3 +381,19 @@ def monthly_spend_forecast(tx: DataFrame, rules: LedgerRules = RULES, window: in
 def calendar_for(spark: SparkSession, as_of: str = "2024-12-31") -> DataFrame:
     from hearth.plans.shared import calendar_dimension
     return calendar_dimension(spark, as_of)
+
+
+def budget_total_check(budget: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Budget rows whose typed total is missing or differs from the sum of their month cells."""
+    month_sum = None
+    for m in MONTHS:
+        cell = F.coalesce(F.col(f"fields__{m}"), F.lit(0.0))
+        month_sum = cell if month_sum is None else month_sum + cell
+    rows = budget.select("id", "fields__year", "fields__category", "fields__total",
+                         month_sum.alias("month_sum"))
+    diff = F.col("fields__total") - F.col("month_sum")
+    flagged = rows.where(F.col("fields__total").isNull() | (F.abs(diff) > tolerance))
+    return flagged.select("id", "fields__year", "fields__category", "fields__total", "month_sum",
+                          diff.alias("difference"),
+                          F.when(F.col("fields__total").isNull(), "missing_total")
+                          .otherwise("mismatch").alias("status"))
