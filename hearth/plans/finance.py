@@ -397,3 +397,62 @@ def budget_total_check(budget: DataFrame, tolerance: float = 0.005) -> DataFrame
                           diff.alias("difference"),
                           F.when(F.col("fields__total").isNull(), "missing_total")
                           .otherwise("mismatch").alias("status"))
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) used by the tests.
+CATEGORY_DIMENSION_SQL = """
+SELECT DISTINCT md5(category_name) AS category_id, category_name, main_category_name, category_type, expense_type
+FROM bank_transactions WHERE category_name IS NOT NULL AND category_name <> 'None'
+"""
+
+MONTHLY_CASHFLOW_SQL = """
+SELECT strftime(timezone('UTC', date), '%Y-%m') AS month, account_name, main_category_name,
+       coalesce(CAST(sum(CAST(CASE WHEN amount > 0 THEN amount END AS DECIMAL(38, 10))) AS DOUBLE), 0.0) AS inflow,
+       coalesce(CAST(sum(CAST(CASE WHEN amount < 0 THEN amount END AS DECIMAL(38, 10))) AS DOUBLE), 0.0) AS outflow,
+       count(*) AS transactions
+FROM bank_transactions WHERE category_name IS DISTINCT FROM 'Kontooverførsel'
+GROUP BY 1, 2, 3
+"""
+
+TRANSFER_PAIR_AUDIT_SQL = """
+SELECT t.id, t.counter_entry_id, t.account_name, c.account_name AS counter_account_name, t.amount,
+       CASE WHEN t.counter_entry_id IS NULL THEN 'unpaired'
+            WHEN c.id IS NULL THEN 'dangling'
+            WHEN c.counter_entry_id IS DISTINCT FROM t.id THEN 'one_way'
+            WHEN round(t.amount * 100) + round(c.amount * 100) <> 0 THEN 'amount_mismatch'
+            ELSE 'matched' END AS status
+FROM bank_transactions t LEFT JOIN bank_transactions c ON c.id = t.counter_entry_id
+WHERE t.counter_entry_id IS NOT NULL OR t.category_name = 'Kontooverførsel'
+"""
+
+BUDGET_TOTAL_CHECK_SQL = """
+WITH s AS (
+  SELECT id, fields__year, fields__category, fields__total,
+         coalesce(fields__jan, 0) + coalesce(fields__feb, 0) + coalesce(fields__mar, 0) + coalesce(fields__apr, 0)
+         + coalesce(fields__may, 0) + coalesce(fields__jun, 0) + coalesce(fields__jul, 0) + coalesce(fields__aug, 0)
+         + coalesce(fields__sep, 0) + coalesce(fields__oct, 0) + coalesce(fields__nov, 0)
+         + coalesce(fields__dec, 0) AS month_sum
+  FROM budget_lines)
+SELECT id, fields__year, fields__category, fields__total, month_sum, fields__total - month_sum AS difference,
+       CASE WHEN fields__total IS NULL THEN 'missing_total' ELSE 'mismatch' END AS status
+FROM s WHERE fields__total IS NULL OR abs(fields__total - month_sum) > 0.005
+"""
+
+POSTINGS_WITH_ELIMINATIONS_SQL = """
+WITH p AS (
+  SELECT t.*, c.account_name AS counter_account_name
+  FROM bank_transactions t LEFT JOIN bank_transactions c ON t.counter_entry_id = c.id),
+legs AS (
+  SELECT p.*, l.leg FROM p, (VALUES (0), (1), (2)) l(leg)
+  WHERE l.leg = 0 OR (p.category_name = 'Kontooverførsel' AND p.account_name = 'C&V Budget'
+                      AND p.counter_account_name = 'Lønkonto'))
+SELECT md5(coalesce(CASE WHEN leg = 2 THEN 'Anden indkomst' ELSE category_name END,
+                    '_dbt_utils_surrogate_key_null_')) AS category_id,
+       CAST(timezone('UTC', date) AS DATE) AS calendar_posting_id,
+       CASE WHEN leg = 2 THEN 'Anden indkomst' ELSE category_name END AS category_name,
+       account_name, description, CASE WHEN leg = 1 THEN -amount ELSE amount END AS amount,
+       currency, comment, counter_account_name,
+       CASE WHEN leg = 0 THEN 'original' ELSE 'elimination' END AS transaction_type,
+       id AS posting_id, CAST(leg AS INTEGER) AS leg
+FROM legs
+"""

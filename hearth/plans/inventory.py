@@ -290,3 +290,88 @@ def collection_spend_by_year(owned: DataFrame) -> DataFrame:
         F.count("fields__price").alias("priced"),
         F.coalesce(exact_sum("fields__price"), F.lit(0.0)).alias("spent"))
     return out.withColumn("avg_price", F.when(F.col("priced") > 0, F.col("spent") / F.col("priced")))
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) used by the tests.
+KEY_NULL = "'_dbt_utils_surrogate_key_null_'"
+
+OWNED_SET_DIMENSION_SQL = f"""
+SELECT DISTINCT md5(coalesce(o.fields__set_number, {KEY_NULL})) AS lego_set_id,
+       o.fields__set_number AS lego_set_number, c.name AS lego_set_name, c.year AS lego_set_year,
+       c.set_img_url AS lego_set_image_url, c.set_url AS lego_set_url
+FROM owned_sets o LEFT JOIN set_catalogue c ON o.fields__set_number = c.set_num
+"""
+
+MINIFIG_DIMENSION_SQL = f"""
+SELECT DISTINCT md5(coalesce(set_num, {KEY_NULL})) AS lego_minifig_id, set_num AS lego_minifig_number,
+       set_name AS lego_minifig_name, set_img_url AS lego_minifig_image_url
+FROM set_minifigs
+"""
+
+MINIFIG_INVENTORY_FACT_SQL = f"""
+SELECT DISTINCT md5(coalesce(set_num, {KEY_NULL})) AS lego_minifig_id,
+       md5(coalesce(_inventory_sets_set_num, {KEY_NULL})) AS lego_set_id, quantity AS lego_minifig_quantity
+FROM set_minifigs
+"""
+
+SET_PARTS_FACT_SQL = f"""
+SELECT md5(coalesce(p.set_num, {KEY_NULL})) AS lego_set_id,
+       md5(coalesce(CAST(p.inv_part_id AS VARCHAR), {KEY_NULL})) AS lego_part_id,
+       p.quantity AS lego_part_quantity, c.num_parts AS lego_set_total_quantity
+FROM set_parts p LEFT JOIN set_catalogue c ON p.set_num = c.set_num
+"""
+
+CATALOGUE_REQUEST_KEYS_SQL = """
+SELECT s.n AS set_num, r.resource, r.head || s.n || r.tail AS request_path
+FROM (SELECT DISTINCT fields__set_number AS n FROM owned_sets WHERE fields__set_number IS NOT NULL) s,
+     (VALUES ('lego_sets', '/lego/sets/', '/'), ('lego_parts', '/lego/sets/', '/parts/'),
+             ('lego_minifigs', '/lego/sets/', '/minifigs/'),
+             ('lego_alternates', '/lego/sets/', '/alternates/')) r(resource, head, tail)
+"""
+
+SET_INVENTORY_RECONCILIATION_SQL = """
+WITH t AS (
+  SELECT set_num, count(*) AS lines,
+         sum(CASE WHEN coalesce(is_spare, false) THEN 0 ELSE quantity END) AS pieces,
+         sum(CASE WHEN coalesce(is_spare, false) THEN quantity ELSE 0 END) AS spare_pieces
+  FROM set_parts GROUP BY set_num)
+SELECT c.set_num, c.num_parts, CAST(coalesce(t.lines, 0) AS BIGINT) AS lines,
+       CAST(coalesce(t.pieces, 0) AS BIGINT) AS pieces, CAST(coalesce(t.spare_pieces, 0) AS BIGINT) AS spare_pieces,
+       CASE WHEN coalesce(t.lines, 0) = 0 THEN 'no_inventory' WHEN c.num_parts IS NULL THEN 'unknown'
+            WHEN coalesce(t.pieces, 0) = c.num_parts THEN 'match' ELSE 'mismatch' END AS status
+FROM set_catalogue c LEFT JOIN t ON c.set_num = t.set_num
+"""
+
+DUPLICATE_MINIFIGS_SQL = """
+SELECT m.set_num AS figure_num, min(m.set_name) AS figure_name, CAST(sum(m.quantity) AS BIGINT) AS copies,
+       count(DISTINCT m._inventory_sets_set_num) AS sets
+FROM owned_sets o JOIN set_minifigs m ON m._inventory_sets_set_num = o.fields__set_number
+GROUP BY m.set_num HAVING sum(m.quantity) >= 2
+"""
+
+PART_COLOUR_DEMAND_SQL = """
+SELECT p.part__part_num AS part_num, p.color__id AS color_id, min(p.color__name) AS color_name,
+       CAST(sum(p.quantity) AS BIGINT) AS pieces, count(DISTINCT p.set_num) AS sets
+FROM owned_sets o JOIN set_parts p ON p.set_num = o.fields__set_number
+WHERE NOT coalesce(p.is_spare, false)
+GROUP BY p.part__part_num, p.color__id
+"""
+
+TOP_PARTS_BY_SET_COUNT_SQL = """
+WITH per AS (
+  SELECT part__part_num AS part_num, min(part__name) AS part_name, count(DISTINCT set_num) AS sets,
+         CAST(sum(quantity) AS BIGINT) AS pieces
+  FROM set_parts WHERE NOT coalesce(is_spare, false) GROUP BY part__part_num)
+SELECT CAST(row_number() OVER (ORDER BY sets DESC, part_num) AS INTEGER) AS rank, part_num, part_name, sets, pieces
+FROM per QUALIFY rank <= 20
+"""
+
+COLLECTION_SPEND_BY_YEAR_SQL = """
+SELECT CAST(year(timezone('UTC', fields__bought)) AS INTEGER) AS year, count(*) AS copies,
+       count(fields__price) AS priced,
+       coalesce(CAST(sum(CAST(fields__price AS DECIMAL(38, 10))) AS DOUBLE), 0.0) AS spent,
+       CASE WHEN count(fields__price) > 0
+            THEN coalesce(CAST(sum(CAST(fields__price AS DECIMAL(38, 10))) AS DOUBLE), 0.0) / count(fields__price)
+       END AS avg_price
+FROM owned_sets GROUP BY 1
+"""

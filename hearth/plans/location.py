@@ -339,3 +339,33 @@ def tracker_state_dedup(states: DataFrame) -> DataFrame:
     out = rows.groupBy(F.col("entity_id").alias("_e"), F.col("last_changed").alias("_t")).agg(
         F.min_by(F.struct(*cols), first).alias("_row"), F.count(F.lit(1)).alias("copies"))
     return out.select(*[F.col("_row")[c].alias(c) for c in cols], "copies")
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) used by the tests.
+TRACKER_FIX_REPEATS_SQL = """
+SELECT entity_id, last_changed, count(*) AS copies, count(DISTINCT _load_id) AS loads,
+       count(DISTINCT (state, last_updated, attributes__latitude, attributes__longitude,
+                       attributes__gps_accuracy, attributes__speed, attributes__course, attributes__altitude,
+                       attributes__vertical_accuracy, attributes__source_type, attributes__friendly_name)) = 1
+         AS identical
+FROM device_states WHERE entity_id IS NOT NULL AND last_changed IS NOT NULL
+GROUP BY entity_id, last_changed HAVING count(*) > 1
+"""
+
+ADDRESS_CACHE_MERGE_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY _locations_latitude_degrees, _locations_longitude_degrees
+                               ORDER BY fetched_at DESC, lookup_id DESC) AS rn
+  FROM address_lookups) WHERE rn = 1
+"""
+
+TOP_VISITED_PLACES_SQL = """
+WITH p AS (
+  SELECT attributes__latitude AS latitude, attributes__longitude AS longitude, count(*) AS fixes,
+         count(DISTINCT entity_id) AS trackers
+  FROM device_states WHERE attributes__latitude IS NOT NULL AND attributes__longitude IS NOT NULL
+  GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY fixes DESC, latitude, longitude) AS INTEGER) AS rank,
+       latitude, longitude, fixes, trackers
+FROM p QUALIFY rank <= 10
+"""
