@@ -71,17 +71,17 @@ def running_totals(df: DataFrame, order: list[Key], buckets: list[tuple[Column,
     group = parts + bnames
     w = Window.partitionBy(*group).orderBy(*[k.asc() for k in order])
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = {"_local_rn": F.row_number().over(w)}
-    if measure is not None:
-        m = F.col(measure) if total_type is None else F.col(measure).cast(total_type)
-        local["_local_total"] = F.sum(m).over(frame)
-    df = df.withColumns(local)
-
+    # The summary comes from the rows before the window, so that branch is a
+    # partial aggregate combined map-side, not a second sort.
     aggs = [F.count(F.lit(1)).alias("_bucket_rows")]
     if measure is not None:
         m = F.col(measure) if total_type is None else F.col(measure).cast(total_type)
         aggs.append(F.sum(m).alias("_bucket_total"))
     summary = df.groupBy(*group).agg(*aggs)
+    local = {"_local_rn": F.row_number().over(w)}
+    if measure is not None:
+        local["_local_total"] = F.sum(m).over(frame)
+    df = df.withColumns(local)
     before = Window.partitionBy(*parts).orderBy(*border).rowsBetween(Window.unboundedPreceding, -1)
     offsets = {"_rows_before": F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0))}
     if measure is not None:
@@ -114,16 +114,18 @@ def previous_row(df: DataFrame, order: list[Key], buckets: list[tuple[Column, bo
     df, bnames, border = _prepare(df, buckets)
     group = parts + bnames
     w = Window.partitionBy(*group).orderBy(*[k.asc() for k in order])
+    base = df
     df = df.withColumns({"_local_rn": F.row_number().over(w),
                          **{f"_lag_{o}": F.lag(src, 1).over(w) for o, src in columns.items()}})
 
-    # The last row of every bucket, chosen by the same order as the window.
+    # The last row of every bucket, chosen by the same order as the window,
+    # as a map-side-combined aggregate over the rows before the window.
     rank_key = F.struct(*[
         (F.col(k.column).isNull() if k.nulls_last else F.col(k.column).isNotNull()).alias(f"n{i}")
         if j == 0 else F.col(k.column).alias(f"v{i}")
         for i, k in enumerate(order) for j in (0, 1)])
     payload = F.struct(*[F.col(src).alias(o) for o, src in columns.items()])
-    summary = df.groupBy(*group).agg(F.max_by(payload, rank_key).alias("_last"))
+    summary = base.groupBy(*group).agg(F.max_by(payload, rank_key).alias("_last"))
     before = Window.partitionBy(*parts).orderBy(*border)
     summary = summary.withColumn("_prev_last", F.lag("_last", 1).over(before)).drop("_last")
 
