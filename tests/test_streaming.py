@@ -58,3 +58,33 @@ def test_stream_equals_batch_and_restarts(spark):
         q.awaitTermination()
         got = sorted(tuple(r) for r in read_appended(spark, os.path.join(run, "out")).select(*df.columns).collect())
         assert got == want, f"attempt {attempt}"
+
+
+def test_session_stream_emits_closed_sessions(spark):
+    from hearth.streaming.sessions import start_session_stream
+
+    def fix(e, t, load, at):
+        ts = dt.datetime.fromisoformat(t)
+        return (e, "home", ts, ts, load, dt.datetime.fromisoformat(at))
+    rows = [fix("a", "2024-01-01 10:00", "L1", "2024-01-01 12:00"),
+            fix("a", "2024-01-01 10:20", "L1", "2024-01-01 12:00"),
+            fix("a", "2024-01-01 15:00", "L2", "2024-01-01 18:00"),
+            fix("a", "2024-01-01 20:00", "L3", "2024-01-01 23:00")]
+    df = spark.createDataFrame(rows, SCHEMA)
+    run = tempfile.mkdtemp(prefix="sessions-")
+    land = os.path.join(run, "landing")
+    os.makedirs(land)
+    for i, load in enumerate(("L1", "L2", "L3")):
+        path = os.path.join(land, f"{load}.parquet")
+        table = pa.Table.from_pandas(df.where(df._load_id == load).toPandas(), preserve_index=False)
+        pq.write_table(table, path, coerce_timestamps="us", allow_truncated_timestamps=True)
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    q = start_session_stream(spark, land, df.schema, os.path.join(run, "out"), os.path.join(run, "ckpt"),
+                             file_glob="*.parquet")
+    q.awaitTermination()
+    got = {(r.session_start.hour, r.session_start.minute, r.fixes)
+           for r in spark.read.parquet(os.path.join(run, "out")).collect()}
+    want = {(r.session_start.hour, r.session_start.minute, r.fixes)
+            for r in tracking.activity_sessions(df).collect()}
+    # Sessions the watermark has closed are emitted, and each equals the replayed result.
+    assert (10, 0, 2) in got and got <= want
