@@ -399,7 +399,7 @@ def budget_total_check(budget: DataFrame, tolerance: float = 0.005) -> DataFrame
                           .otherwise("mismatch").alias("status"))
 
 
-# Reference SQL (DuckDB dialect, tables as views by name) used by the tests.
+# The same results stated in plain SQL (DuckDB dialect, tables as views by name); the tests compare them.
 CATEGORY_DIMENSION_SQL = """
 SELECT DISTINCT md5(category_name) AS category_id, category_name, main_category_name, category_type, expense_type
 FROM bank_transactions WHERE category_name IS NOT NULL AND category_name <> 'None'

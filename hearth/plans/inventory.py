@@ -292,7 +292,7 @@ def collection_spend_by_year(owned: DataFrame) -> DataFrame:
     return out.withColumn("avg_price", F.when(F.col("priced") > 0, F.col("spent") / F.col("priced")))
 
 
-# Reference SQL (DuckDB dialect, tables as views by name) used by the tests.
+# The same results stated in plain SQL (DuckDB dialect, tables as views by name); the tests compare them.
 KEY_NULL = "'_dbt_utils_surrogate_key_null_'"
 
 OWNED_SET_DIMENSION_SQL = f"""

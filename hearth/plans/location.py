@@ -341,7 +341,7 @@ def tracker_state_dedup(states: DataFrame) -> DataFrame:
     return out.select(*[F.col("_row")[c].alias(c) for c in cols], "copies")
 
 
-# Reference SQL (DuckDB dialect, tables as views by name) used by the tests.
+# The same results stated in plain SQL (DuckDB dialect, tables as views by name); the tests compare them.
 TRACKER_FIX_REPEATS_SQL = """
 SELECT entity_id, last_changed, count(*) AS copies, count(DISTINCT _load_id) AS loads,
        count(DISTINCT (state, last_updated, attributes__latitude, attributes__longitude,

@@ -1,4 +1,4 @@
-"""Ordered windows, merges and medians against plain reference computations."""
+"""Ordered windows, merges and medians against plain computations."""
 
 import random
 import statistics

@@ -45,7 +45,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_query_matches_sql(spark, data_dir, folder, job, sql):
     root = os.path.join(data_dir, folder)
     got = job(spark, root)
     con = duck(root)
