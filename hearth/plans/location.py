@@ -369,3 +369,13 @@ SELECT CAST(row_number() OVER (ORDER BY fixes DESC, latitude, longitude) AS INTE
        latitude, longitude, fixes, trackers
 FROM p QUALIFY rank <= 10
 """
+
+
+def write_compacted_states(compacted: DataFrame, path: str) -> None:
+    """Writes deduplicated tracker states partitioned by UTC day of ``last_changed``.
+
+    Only the days present in ``compacted`` are replaced, so compacting a new
+    load rewrites the days it touched and leaves the rest of the history alone.
+    """
+    from hearth.sources.writers import replace_partitions
+    replace_partitions(compacted.withColumn("day", utc_date("last_changed")), path, ["day"])

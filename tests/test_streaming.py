@@ -88,3 +88,36 @@ def test_session_stream_emits_closed_sessions(spark):
             for r in tracking.activity_sessions(df).collect()}
     # Sessions the watermark has closed are emitted, and each equals the replayed result.
     assert (10, 0, 2) in got and got <= want
+
+
+def test_task_sync_stream_matches_batch_merge(spark):
+    from hearth.plans.ingest import task_sync_merge
+    from hearth.sources.writers import read_published
+    from hearth.streaming.task_sync import start_task_sync_stream
+
+    schema = ("response_id bigint, source string, resource string, request_key string, "
+              "fetched_at timestamp, status bigint, body string")
+    # Sync responses made up for the test.
+    rows = [(1, "task_sync", "items", "items", dt.datetime(2024, 1, 1), 200,
+             '{"sync_token": "t1", "items": [{"id": "1", "name": "a"}, {"id": "2", "name": "x"}]}'),
+            (2, "task_sync", "items", "items", dt.datetime(2024, 1, 2), 200,
+             '{"sync_token": "t2", "items": [{"id": "1", "name": "b"}]}'),
+            (3, "task_sync", "items", "items", dt.datetime(2024, 1, 3), 200, '{"sync_token": "t3", "items": [')]
+    df = spark.createDataFrame(rows, schema)
+    run = tempfile.mkdtemp(prefix="tasks-")
+    land = os.path.join(run, "landing")
+    os.makedirs(land)
+    for i in range(3):
+        path = os.path.join(land, f"r{i}.parquet")
+        table = pa.Table.from_pandas(df.where(df.response_id == i + 1).toPandas(), preserve_index=False)
+        pq.write_table(table, path, coerce_timestamps="us", allow_truncated_timestamps=True)
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    for _ in range(2):
+        q = start_task_sync_stream(spark, land, df.schema, os.path.join(run, "out"), os.path.join(run, "ckpt"),
+                                   file_glob="*.parquet")
+        q.awaitTermination()
+    got = {(r.entity, r.id, r.sync_token) for r in read_published(spark, os.path.join(run, "out"), "task_records").collect()}
+    want = {(r.entity, r.id, r.sync_token) for r in task_sync_merge(df).collect()}
+    assert got == want
+    tokens = {r.entity: r.next_sync_token for r in read_published(spark, os.path.join(run, "out"), "sync_tokens").collect()}
+    assert tokens == {"items": "t2"}
