@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.operators.ordered import Key, running_totals
+from hearth.session import checkpoint_root
 
 #: Cells of the ring. Each cell is ranked in one task, so cells are kept small.
 CELLS = 1 << 16
@@ -52,42 +53,36 @@ def plan_overflow(owners: list[int], loads: list[int], shards: int) -> list[dict
         filled[shard] += rows
         room[shard] -= rows
 
-    waiting: list[list[int]] = []
+    def move_on(carried: list[list[int]], shard: int) -> None:
+        while carried and room[shard]:
+            point, first, rows = carried[0]
+            moved = min(rows, room[shard])
+            place(point, first, moved, shard)
+            carried[0] = [point, first + moved, rows - moved]
+            if moved == rows:
+                carried.pop(0)
+
+    waiting: dict[int, list[int]] = {}
     for point, (shard, load) in enumerate(zip(owners, loads)):
         kept = min(load, room[shard])
         if kept:
             place(point, 0, kept, shard)
         if load > kept:
-            waiting.append([point, kept, load - kept])
+            waiting[point] = [point, kept, load - kept]
     carried: list[list[int]] = []
-    by_point = {w[0]: w for w in waiting}
     for step in range(2 * len(owners)):
         point = step % len(owners)
-        if step < len(owners) and point in by_point:
-            carried.append(by_point[point])
-        while carried and room[owners[point]]:
-            entry = carried[0]
-            moved = min(entry[2], room[owners[point]])
-            place(entry[0], entry[1], moved, owners[point])
-            entry[1] += moved
-            entry[2] -= moved
-            if not entry[2]:
-                carried.pop(0)
-    # A shard that lost all its points to cell collisions is on no arc; it takes what is still carried.
+        if step < len(owners) and point in waiting:
+            carried.append(waiting[point])
+        move_on(carried, owners[point])
+    # A shard may have lost all its points to others in the same cells; it takes what is still carried.
     for shard in range(shards):
-        while carried and room[shard]:
-            entry = carried[0]
-            moved = min(entry[2], room[shard])
-            place(entry[0], entry[1], moved, shard)
-            entry[1] += moved
-            entry[2] -= moved
-            if not entry[2]:
-                carried.pop(0)
+        move_on(carried, shard)
     return runs
 
 
 def shard_documents(docs: DataFrame, shards: int = 16, points: int = 128) -> DataFrame:
-    """One row per document: ``doc_id``, ``size``, ``text_crc32``, ``law``, ``shard``, ``slot``, ``grown_shard``.
+    """One row per document: ``doc_id``, ``size``, ``text_crc32``, ``law``, ``shard``, ``slot``, ``grown_shard``, and ``row`` with the input's columns.
 
     ``size`` is the text's UTF-8 bytes plus one (a null text has none), ``slot``
     numbers a shard's documents from 0 without gaps. Balance is by ``rows``, so a
@@ -96,33 +91,33 @@ def shard_documents(docs: DataFrame, shards: int = 16, points: int = 128) -> Dat
     checksum; equal rows are interchangeable. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    text = F.coalesce(F.col("text"), F.lit(""))
+    checkpoint_root(spark)
+    text = F.coalesce(F.col("row.text"), F.lit(""))
     crc = F.crc32(F.encode(text, "UTF-8"))
-    rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
-        crc.alias("text_crc32"), _cell(F.col("doc_id"), F.when(F.col("doc_id").isNull(), crc)).alias("cell"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row")).select(
+        F.col("row.doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
+        crc.alias("text_crc32"), _cell(F.col("row.doc_id"), F.when(F.col("row.doc_id").isNull(), crc)).alias("cell"), "row")
 
     nodes = ring_points(spark, shards, points)
-    bounds = [c for c, _ in nodes]
-    # The point of a cell: how many points lie before it, back to 0 past the last.
-    cells = spark.range(CELLS).select(F.col("id").cast("int").alias("cell"))
-    marks = spark.range(1).select(F.explode(F.from_json(F.lit(json.dumps(bounds)), "array<int>")).alias("at"))
-    steps = marks.groupBy((F.col("at") + 1).alias("cell")).agg(F.count(F.lit(1)).alias("n"))
-    arcs = running_totals(
-        cells.join(steps, "cell", "left"), [Key("cell")], [((F.col("cell") / 1024).cast("int"), True)],
-        row_number=None, measure="n", total="point", total_type="bigint")
+    # The point of a cell: how many points lie before it, back to the first one past the last.
+    marks = spark.range(1).select(F.explode(F.from_json(F.lit(json.dumps([c for c, _ in nodes])), "array<int>")).alias("at"))
+    steps = marks.select((F.col("at") + 1).alias("cell"), F.lit(1).alias("n"))
+    cells = spark.range(CELLS).select(F.col("id").cast("int").alias("cell")).join(steps, "cell", "left")
+    arcs = running_totals(cells, [Key("cell")], [((F.col("cell") / 1024).cast("int"), True)],
+                          row_number=None, measure="n", total="point", total_type="bigint")
     arcs = arcs.select("cell", (F.coalesce("point", F.lit(0)) % len(nodes)).cast("int").alias("point"))
+    before = Window.partitionBy("point").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    arcs = arcs.join(rows.groupBy("cell").count(), "cell").withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0))).checkpoint()
 
-    placed = rows.join(F.broadcast(arcs), "cell")  # 65,536 cells, whatever the input
-    loads = {r.point: r["count"] for r in placed.groupBy("point").count().collect()}
+    loads = {r.point: r.load for r in arcs.groupBy("point").agg(F.sum("count").alias("load")).collect()}
     plan = plan_overflow([s for _, s in nodes], [loads.get(i, 0) for i in range(len(nodes))], shards)
     runs = spark.range(1).select(F.inline(F.from_json(
         F.lit(json.dumps(plan)), "array<struct<point:int,first:bigint,last:bigint,shard:int,slot:bigint>>")))
 
-    ranked = running_totals(placed, [Key("doc_id"), Key("text_crc32"), Key("size")],
-                            [(F.col("cell"), True)], partition_by=["point"], row_number="rank").alias("r")
-    runs = F.broadcast(runs).alias("p")  # a few runs for each virtual node
-    rank = F.col("r.rank") - 1
-    return ranked.join(runs, (F.col("r.point") == F.col("p.point")) & rank.between(F.col("p.first"), F.col("p.last"))).select(
+    # Both broadcasts are bounded by the ring: 65,536 cells, and a few runs for each virtual node.
+    place = F.row_number().over(Window.partitionBy("cell").orderBy("doc_id", "text_crc32", "size"))
+    ranked = rows.withColumn("place", place).join(F.broadcast(arcs.drop("count")), "cell").alias("r")
+    rank = F.col("r.before") + F.col("r.place") - 1
+    return ranked.join(F.broadcast(runs).alias("p"), (F.col("r.point") == F.col("p.point")) & rank.between(F.col("p.first"), F.col("p.last"))).select(
         "r.doc_id", "r.size", "r.text_crc32", F.lit("rows").alias("law"), "p.shard",
-        (F.col("p.slot") + rank - F.col("p.first")).alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+        (F.col("p.slot") + rank - F.col("p.first")).alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "r.row")

@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE = 1 << 20
+#: Bytes hashed at once, so that the arrays stay in a core's cache.
+PIECE = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -113,7 +114,7 @@ def shingles(hashes: np.ndarray, texts: np.ndarray, size: int = 5) -> tuple[np.n
     return mix(out), begins
 
 
-def pieces(batch: pa.RecordBatch, column: str, most: int = 4 * PIECE) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch, column: str, most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Cuts a batch into runs of rows of about ``most`` bytes of text; a longer text stays whole."""
     sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
     group = np.cumsum(sizes) // most
