@@ -44,7 +44,7 @@ SORTED = 1_000_000
 #: Stands for a missing document id, which comes after all others.
 NO_ID = (1 << 63) - 1
 
-RUN = np.dtype([("name", "u8"), ("content", "u8"), ("doc", "i8"), ("mark", "i8"), ("start", "i4"), ("windows", "u1"), ("repeat", "u1")])
+RUN = np.dtype([("name", "u8"), ("content", "u8"), ("doc", "i8"), ("mark", "i4"), ("start", "i4"), ("windows", "u1"), ("repeat", "u1")])
 
 
 def _smallest(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -163,7 +163,7 @@ def _cut_runs(length: int):
                     windows = np.r_[windows[~many], np.ones(len(each), windows.dtype)]
                 size = len(start)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(name), pa.array(np.full(size, batch.column("doc")[i].as_py())), pa.array(np.full(size, batch.column("mark")[i].as_py())),
+                    [pa.array(name), pa.array(np.full(size, batch.column("doc")[i].as_py(), np.int64)), pa.array(np.full(size, batch.column("mark")[i].as_py(), np.int32)),
                      pa.array(start), pa.array([text[s:s + w + length - 1] for s, w in zip(start.tolist(), windows.tolist())], pa.binary())],
                     ["name", "doc", "mark", "start", "bytes"])
     return cut
@@ -232,7 +232,7 @@ def _drop_repeats(length: int):
         for batch in batches:
             for piece in pieces(batch, "text"):
                 rows = []
-                for doc, text, runs in zip(piece.column("doc_id"), piece.column("text"), piece.column("runs")):
+                for doc, text, runs in zip(piece.column("doc").to_pylist(), piece.column("text"), piece.column("runs")):
                     data, removed, spans = (text.as_py() or "").encode(), 0, 0
                     kept = data
                     if runs.is_valid and len(runs.values):
@@ -244,7 +244,7 @@ def _drop_repeats(length: int):
                         start, end = start[first], end[np.r_[np.flatnonzero(first)[1:] - 1, len(end) - 1]]
                         removed, spans = int((end - start).sum()), len(start)
                         kept = b"".join(data[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), len(data)]))
-                    rows.append((doc.as_py(), len(data), removed, spans, hashlib.sha256(kept).hexdigest(), kept))
+                    rows.append((None if doc == NO_ID else doc, len(data), removed, spans, hashlib.sha256(kept).hexdigest(), kept))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()))], names)
     return drop
@@ -262,20 +262,20 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spark = docs.sparkSession
     checkpoint_root(spark)
     text = F.coalesce(F.col("text"), F.lit(""))
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.coalesce(F.xxhash64(text), F.lit(0).cast("long")).alias("mark"),
-                        F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), F.hash(text).alias("mark"), text.alias("text"))
     buckets = 2 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions())
     runs = texts.select("doc", "mark", "text").mapInArrow(_name_runs(length, buckets), "bucket int, runs binary")
     runs = runs.repartition(buckets, "bucket").mapInArrow(
-        _match_runs, "doc long, mark long, start int, windows int, name long, rivals long").checkpoint()
+        _match_runs, "doc long, mark int, start int, windows int, name long, rivals long").checkpoint()
 
     def of_documents(found: DataFrame, *columns: str) -> DataFrame:
         return found.groupBy("doc", "mark").agg(F.collect_list(F.struct(*columns)).alias("runs"))
 
     open_ = of_documents(runs.where("rivals > 0"), "start", "windows", "name", "rivals")
     cut = texts.join(open_, ["doc", "mark"]).select("doc", "mark", "text", "runs").mapInArrow(
-        _cut_runs(length), "name long, doc long, mark long, start int, bytes binary")
-    matched = cut.repartition(buckets, "name").mapInArrow(_match_suffixes(length), "doc long, mark long, start int, windows int")
+        _cut_runs(length), "name long, doc long, mark int, start int, bytes binary")
+    matched = cut.repartition(buckets, "name").mapInArrow(_match_suffixes(length), "doc long, mark int, start int, windows int")
     repeated = of_documents(runs.where("rivals = 0").select("doc", "mark", "start", "windows").unionByName(matched), "start", "windows")
-    return texts.join(repeated, ["doc", "mark"], "left").select("doc_id", "text", "runs").mapInArrow(
+    # Both joins read the same columns of the texts, so that these are shuffled once.
+    return texts.join(repeated, ["doc", "mark"], "left").select("doc", "text", "runs").mapInArrow(
         _drop_repeats(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
