@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.session import checkpoint_root, fresh_dir, use_utc
@@ -17,8 +15,8 @@ def device_states_incremental_append(spark: SparkSession, root: str) -> DataFram
     path = table_path(root, "device_states")
     schema = spark.read.parquet(path).schema
     run = fresh_dir(checkpoint_root(spark), "tracker-append")
-    source_dir, glob = os.path.dirname(path), os.path.basename(path)
-    query = start_append_stream(spark, source_dir, schema, f"{run}/states", f"{run}/late",
-                                f"{run}/checkpoint", file_glob=glob)
+    # As a pattern, the path stands for a single file as well as for a folder of files.
+    query = start_append_stream(spark, path[:-1] + f"[{path[-1]}]", schema, f"{run}/states", f"{run}/late",
+                                f"{run}/checkpoint")
     query.awaitTermination()
     return read_appended(spark, f"{run}/states")

@@ -372,10 +372,23 @@ FROM p QUALIFY rank <= 10
 
 
 def write_compacted_states(compacted: DataFrame, path: str) -> None:
-    """Writes deduplicated tracker states partitioned by UTC day of ``last_changed``.
+    """Merges deduplicated tracker states into the table at ``path``, partitioned by UTC day of ``last_changed``.
 
-    Only the days present in ``compacted`` are replaced, so compacting a new
-    load rewrites the days it touched and leaves the rest of the history alone.
+    Days with new rows are merged with what the table holds for them and replaced;
+    other days stay. Compacting load by load ends in the same table as compacting
+    all loads at once.
     """
-    from hearth.sources.writers import replace_partitions
-    replace_partitions(compacted.withColumn("day", utc_date("last_changed")), path, ["day"])
+    from hearth.session import checkpoint_root
+    from hearth.sources.writers import path_exists, replace_partitions
+    spark = compacted.sparkSession
+    rows = compacted.withColumn("day", utc_date("last_changed"))
+    if path_exists(spark, path):
+        checkpoint_root(spark)
+        stored = spark.read.parquet(path)
+        stored = stored.join(rows.select("day").distinct(), "day", "left_semi").select(*rows.columns)
+        columns = [c for c in rows.columns if c != "copies"]
+        merged = rows.unionByName(stored).groupBy(F.col("entity_id").alias("_e"), F.col("last_changed").alias("_t")).agg(
+            F.min_by(F.struct(*columns), F.struct("_loaded_at", "_load_id")).alias("_row"), F.sum("copies").alias("copies"))
+        # The files read here are about to be replaced.
+        rows = merged.select(*[F.col("_row")[c].alias(c) for c in columns], "copies").checkpoint()
+    replace_partitions(rows, path, ["day"])

@@ -24,23 +24,24 @@ def cursor(df: DataFrame) -> Column:
     return F.coalesce(F.col("last_changed"), F.col("last_updated"))
 
 
-def load_cursors(states: DataFrame, prior_max: Column | None = None) -> DataFrame:
+def load_cursors(states: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Per load: ``_load_id, _load_at, _prior_max`` (highest cursor of all earlier loads).
 
+    ``earlier`` holds rows appended before ``states``. It may hold part of a load
+    that ``states`` continues; a load is never compared with its own first part.
     The summary has one row per load, so its ordered window is small.
     """
-    loads = states.groupBy("_load_id").agg(F.min("_loaded_at").alias("_load_at"),
-                                           F.max(cursor(states)).alias("_load_max"))
+    seen = states.select("_load_id", "_loaded_at", cursor(states).alias("_cursor"))
+    if earlier is not None:
+        seen = seen.unionByName(earlier.select("_load_id", "_loaded_at", cursor(earlier).alias("_cursor")))
+    loads = seen.groupBy("_load_id").agg(F.min("_loaded_at").alias("_load_at"), F.max("_cursor").alias("_load_max"))
     w = Window.orderBy("_load_at", "_load_id").rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.max("_load_max").over(w)
-    if prior_max is not None:
-        prior = F.greatest(prior, prior_max)
-    return loads.select("_load_id", "_load_at", prior.alias("_prior_max"))
+    return loads.select("_load_id", "_load_at", F.max("_load_max").over(w).alias("_prior_max"))
 
 
-def classify_rows(states: DataFrame, prior_max: Column | None = None) -> DataFrame:
+def classify_rows(states: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Adds ``_cursor``, ``_prior_max``, ``_load_at`` and ``_late`` (cursor below the prior maximum)."""
-    loads = load_cursors(states, prior_max)
+    loads = load_cursors(states, earlier)
     rows = states.withColumn("_cursor", cursor(states))
     rows = rows.join(loads, "_load_id", "left")
     late = F.coalesce(F.col("_cursor") < F.col("_prior_max"), F.lit(False))

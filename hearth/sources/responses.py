@@ -3,7 +3,7 @@
 Bodies are parsed once into Spark's VARIANT type, which keeps any JSON shape
 (lists of lists, objects, mixed arrays) without a fixed schema and lets the
 loaders pick fields with ``variant_get``. A body that is cut off or is an
-HTML error page fails ``try_parse_json`` and is quarantined, never loaded.
+HTML error page doesn't parse and is quarantined, never loaded.
 """
 
 from __future__ import annotations
@@ -28,8 +28,15 @@ def strip_bom(body: Column) -> Column:
 
 def with_parsed_body(responses: DataFrame) -> DataFrame:
     """Adds ``doc`` (VARIANT, NULL when the body is not one complete JSON value) and ``verdict``."""
-    doc = F.try_parse_json(strip_bom(F.col("body")))
-    out = responses.withColumn("doc", doc)
+    # Objects may repeat a key; the last one counts.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser ignores text after a value. Inside brackets and inside an object, such text
+    # makes another element or an error, so a body that is one value in both is complete.
+    body = strip_bom(F.col("body"))
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    single = (F.size(as_array(listed)) == 1) & named.isNotNull()
+    out = responses.withColumn("doc", F.when(single, F.try_variant_get(listed, "$[0]", "variant")))
     verdict = (F.when(F.col("status") != 200, "http_error")
                .when(F.col("doc").isNull(), "malformed")
                .otherwise("ok"))
@@ -79,11 +86,13 @@ def is_object(v: Column) -> Column:
 
 
 def as_array(v: Column) -> Column:
-    return v.cast("array<variant>")
+    """The elements of a JSON array; NULL for any other value."""
+    return F.try_variant_get(v, "$", "array<variant>")
 
 
 def as_map(v: Column) -> Column:
-    return v.cast("map<string,variant>")
+    """The fields of a JSON object; NULL for any other value."""
+    return F.try_variant_get(v, "$", "map<string,variant>")
 
 
 def field(v: Column, path: str, type_: str) -> Column:

@@ -1,8 +1,8 @@
 """Tracker history appended as a stream, one load after another, with an inclusive cursor.
 
 The cursor lives in the target table itself: before each micro-batch the
-highest cursor already appended is read back from it, so no second store can
-fall out of step. A micro-batch may carry several loads; they are applied in
+highest cursor of each load already appended is read back from it, so no second
+store can fall out of step, and a load split over batches stays whole. A micro-batch may carry several loads; they are applied in
 ``_loaded_at`` order with the rule of :mod:`hearth.plans.tracking`. Each
 batch writes to its own ``batch_id=<n>`` folder with overwrite, and the
 cursor is read from earlier batches only, so a batch replayed after a crash
@@ -31,13 +31,11 @@ def append_batch(batch: DataFrame, batch_id: int, target: str, late_target: str)
     spark = batch.sparkSession
     columns = batch.columns
     earlier = _earlier(spark, target, batch_id)
-    prior = None
-    if earlier is not None:
-        prior = earlier.select(F.max(cursor(earlier))).first()[0]
-    rows = classify_rows(batch, F.lit(prior).cast("timestamp") if prior is not None else None)
+    rows = classify_rows(batch, earlier)
     kept = first_per_key(rows.where(~F.col("_late")), columns + ["_cursor"])
-    if prior is not None:
-        boundary = (earlier.where(cursor(earlier) == F.lit(prior).cast("timestamp"))
+    if earlier is not None:
+        lowest = kept.agg(F.min("_cursor")).first()[0]
+        boundary = (earlier.where(cursor(earlier) >= F.lit(lowest).cast("timestamp"))
                     .select(*[F.col(k).alias(f"_b_{k}") for k in ("entity_id", "last_changed")],
                             cursor(earlier).alias("_b__cursor")))
         cond = None
