@@ -196,9 +196,10 @@ def earlier_matches(data: np.ndarray, suffixes: np.ndarray, group: np.ndarray, p
 
 def _match_suffixes(length: int):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        cut = [b for b in batches if b.num_rows]
+        if not cut:
             return
+        table = pa.Table.from_batches(cut)
         name, doc, mark, start = (table.column(c).to_numpy() for c in ("name", "doc", "mark", "start"))
         order = np.lexsort((start, mark, doc, name))
         table, name, doc, mark, start = table.take(order), name[order], doc[order], mark[order], start[order]
