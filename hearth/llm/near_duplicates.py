@@ -5,10 +5,12 @@ corpus. Improved consistent weighted sampling draws samples that two documents
 share with a probability equal to their weighted Jaccard similarity. Samples are
 banded into buckets, documents of a bucket are compared with its most typical
 ones, and pairs whose exact weighted Jaccard similarity reaches the threshold are
-linked. Linked documents form groups.
+linked. Linked documents form groups. Where a bucket then still holds several
+groups, documents outside its largest one are compared with all others in it, so
+no link is lost.
 
 Exact copies are one document until the end. No step brings a whole bucket into
-one task or compares all its pairs.
+one task, and documents already in one group are not compared again.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ SAMPLES = BANDS * ROWS
 ALIKE = 17
 #: Documents of each bucket that all others in it are compared with. Smaller buckets are compared in full.
 TYPICAL = 4
+#: Documents in a block of a larger bucket, on average; blocks are compared in pairs, each pair on its own.
+TOGETHER = 256
 #: Hashed shingles share counters; each then counts about 1 in 500 documents by chance, at any corpus size.
 COUNTERS = 1 << 18
 SLICES = 16
@@ -143,6 +147,39 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["id", "typical"]).filter(near)
 
 
+def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of documents of different groups that share enough samples, from pairs of blocks."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            (ids, groups, marks), (other_ids, other_groups, other_marks) = (
+                (*(batch.column(side + c)[row].values.to_numpy() for c in ("ids", "groups")),
+                 np.frombuffer(b"".join(batch.column(side + "marks")[row].as_py()), np.uint8).reshape(-1, SAMPLES)) for side in ("", "other_"))
+            shared = np.zeros((len(ids), len(other_ids)), np.uint8)
+            for k in range(SAMPLES):
+                shared += marks[:, k, None] == other_marks[:, k]
+            one, other = np.nonzero((shared >= ALIKE) & (groups[:, None] != other_groups))
+            yield pa.RecordBatch.from_arrays([pa.array(f(ids[one], other_ids[other])) for f in (np.maximum, np.minimum)], ["id", "typical"])
+
+
+def pairs_across_groups(banded: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (id, typical) that share a bucket and enough samples but are not in one group yet.
+
+    ``banded`` has ``key``, ``id``, ``marks`` and the bucket's ``size``; ``groups``
+    has ``id`` and ``group`` of linked documents. Buckets small enough to have been
+    compared in full are passed over, and so are pairs within a bucket's largest group.
+    """
+    members = banded.where(F.col("size") > TYPICAL + 1).join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    held = members.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
+    mixed = held.groupBy("key").agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / TOGETHER))
+    blocks = members.join(mixed, "key").groupBy("key", (F.col("group") != F.col("largest")).alias("apart"), block.alias("block")).agg(
+        F.collect_list(F.struct("id", "group", "marks")).alias("m"))
+    blocks = blocks.select("key", "apart", "block", F.col("m.id").alias("ids"), F.col("m.group").alias("groups"), F.col("m.marks").alias("marks"))
+    others = blocks.select("key", *[F.col(c).alias(f"other_{c}") for c in blocks.columns if c != "key"])
+    met = blocks.where("apart").join(others, "key").where("not other_apart or block <= other_block")
+    return met.select(*[side + c for side in ("", "other_") for c in ("ids", "groups", "marks")]).mapInArrow(_across, "id long, typical long").distinct()
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A document's shingles with their counts, as bytes."""
     for batch in _batches(batches):
@@ -219,14 +256,22 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     pairs = met.mapInArrow(_alike, "id long, typical long").select(
         F.greatest("id", "typical").alias("id"), F.least("id", "typical").alias("typical")).distinct().checkpoint()
 
-    wanted = pairs.select("id").unionByName(pairs.select(F.col("typical").alias("id"))).distinct()
-    packed = texts.select(F.col("doc_id").alias("id"), "text").join(wanted, "id").mapInArrow(_pack, "id long, shingles binary")
-    links = pairs.join(packed, "id").join(packed.select(F.col("id").alias("typical"), F.col("shingles").alias("typical_shingles")), "typical").mapInArrow(
-        _verify(spark.sparkContext.broadcast(weights), similar), "id long, typical long, similarity double")
+    shared = spark.sparkContext.broadcast(weights)
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select("id").unionByName(pairs.select(F.col("typical").alias("id"))).distinct()
+        packed = texts.select(F.col("doc_id").alias("id"), "text").join(wanted, "id").mapInArrow(_pack, "id long, shingles binary")
+        return pairs.join(packed, "id").join(packed.select(F.col("id").alias("typical"), F.col("shingles").alias("typical_shingles")), "typical").mapInArrow(
+            _verify(shared, similar), "id long, typical long, similarity double").select("id", "typical")
+
     # An id with several texts links them.
     same_id = signed.select("doc_id", "a", "b").join(firsts.select("a", "b", "id"), ["a", "b"]).where("doc_id is not null")
     repeated = same_id.select("doc_id", "id").distinct().groupBy("doc_id").agg(F.min("id").alias("typical"), F.max("id").alias("id")).where("id != typical")
-    groups = connected(links.select("id", "typical").unionByName(repeated.select("id", "typical")))
+    links = verified(pairs).unionByName(repeated.select("id", "typical")).checkpoint()
+    groups = connected(links)
+    missed = pairs_across_groups(banded.select("key", "id", "marks", "size"), groups).join(pairs, ["id", "typical"], "left_anti").checkpoint()
+    if not missed.isEmpty():
+        groups = connected(links.unionByName(verified(missed)))
 
     first = firsts.select("a", "b", "id")
     return signed.select("doc_id", "a", "b").join(first, ["a", "b"], "left").join(groups, "id", "left").select("doc_id", F.coalesce("group", "id").alias("group_id"))

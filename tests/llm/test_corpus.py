@@ -212,3 +212,20 @@ def test_samples_match_as_often_as_weighted_jaccard():
 def test_chains_are_one_group(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(30)] + [(51, 50)], "id long, typical long")
     assert {r.id: r.group for r in near_duplicates.connected(links).collect()} == {**{i: 0 for i in range(31)}, 50: 50, 51: 50}
+
+
+def test_pairs_across_groups_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TOGETHER", 7)
+    rng = np.random.default_rng(6)
+    kinds = rng.integers(0, 256, (6, near_duplicates.SAMPLES))
+    rows = []
+    for i in range(90):
+        marks = np.where(rng.random(near_duplicates.SAMPLES) < 0.25, rng.integers(0, 256, near_duplicates.SAMPLES), kinds[i % 6]).astype(np.uint8)
+        rows.append((i // 45, i, marks.tobytes(), 45))
+    rows += [(2, 100 + i, bytes(near_duplicates.SAMPLES), 5) for i in range(5)]  # small: compared before
+    group = {i: 0 if i < 45 else 45 for i in range(90) if i % 3}
+    groups = spark.createDataFrame(list(group.items()), "id long, group long")
+    found = near_duplicates.pairs_across_groups(spark.createDataFrame(rows, "key long, id long, marks binary, size long"), groups).collect()
+    want = {(i, j) for k, i, a, _ in rows[:90] for q, j, b, _ in rows[:90] if k == q and i > j and group.get(i, i) != group.get(j, j)
+            and sum(x == y for x, y in zip(a, b)) >= near_duplicates.ALIKE}
+    assert {(r.id, r.typical) for r in found} == want and len(found) == len(want) > 50
