@@ -34,8 +34,8 @@ SAMPLES = BANDS * ROWS
 ALIKE = 17
 #: Documents of each bucket that all others in it are compared with. Smaller buckets are compared in full.
 TYPICAL = 4
-#: Documents in a block of a larger bucket, on average; blocks are compared in pairs, each pair on its own.
-TOGETHER = 256
+#: Documents and bytes in a block of a larger bucket, on average; blocks are compared in pairs, each pair on its own.
+TOGETHER, TOGETHER_BYTES = 256, 1 << 21
 #: Hashed shingles share counters; each then counts about 1 in 500 documents by chance, at any corpus size.
 COUNTERS = 1 << 18
 SLICES = 16
@@ -147,39 +147,6 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["id", "typical"]).filter(near)
 
 
-def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of documents of different groups that share enough samples, from pairs of blocks."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            (ids, groups, marks), (other_ids, other_groups, other_marks) = (
-                (*(batch.column(side + c)[row].values.to_numpy() for c in ("ids", "groups")),
-                 np.frombuffer(b"".join(batch.column(side + "marks")[row].as_py()), np.uint8).reshape(-1, SAMPLES)) for side in ("", "other_"))
-            shared = np.zeros((len(ids), len(other_ids)), np.uint8)
-            for k in range(SAMPLES):
-                shared += marks[:, k, None] == other_marks[:, k]
-            one, other = np.nonzero((shared >= ALIKE) & (groups[:, None] != other_groups))
-            yield pa.RecordBatch.from_arrays([pa.array(f(ids[one], other_ids[other])) for f in (np.maximum, np.minimum)], ["id", "typical"])
-
-
-def pairs_across_groups(banded: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs (id, typical) that share a bucket and enough samples but are not in one group yet.
-
-    ``banded`` has ``key``, ``id``, ``marks`` and the bucket's ``size``; ``groups``
-    has ``id`` and ``group`` of linked documents. Buckets small enough to have been
-    compared in full are passed over, and so are pairs within a bucket's largest group.
-    """
-    members = banded.where(F.col("size") > TYPICAL + 1).join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    held = members.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
-    mixed = held.groupBy("key").agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / TOGETHER))
-    blocks = members.join(mixed, "key").groupBy("key", (F.col("group") != F.col("largest")).alias("apart"), block.alias("block")).agg(
-        F.collect_list(F.struct("id", "group", "marks")).alias("m"))
-    blocks = blocks.select("key", "apart", "block", F.col("m.id").alias("ids"), F.col("m.group").alias("groups"), F.col("m.marks").alias("marks"))
-    others = blocks.select("key", *[F.col(c).alias(f"other_{c}") for c in blocks.columns if c != "key"])
-    met = blocks.where("apart").join(others, "key").where("not other_apart or block <= other_block")
-    return met.select(*[side + c for side in ("", "other_") for c in ("ids", "groups", "marks")]).mapInArrow(_across, "id long, typical long").distinct()
-
-
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A document's shingles with their counts, as bytes."""
     for batch in _batches(batches):
@@ -207,6 +174,84 @@ def _verify(weights, similar: float):
     return verify
 
 
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """For each pair of blocks: ids, groups and contents of both, and which of their documents share enough samples across groups."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            sides = [[batch.column(side + c)[row].values for c in ("ids", "groups", "marks", "shingles")] for side in ("", "other_")]
+            (ids, groups, marks), (other_ids, other_groups, other_marks) = (
+                (i.to_numpy(), g.to_numpy(), np.frombuffer(b"".join(m.to_pylist()), np.uint8).reshape(-1, SAMPLES)) for i, g, m, _ in sides)
+            shared = np.zeros((len(ids), len(other_ids)), np.uint8)
+            for k in range(SAMPLES):
+                shared += marks[:, k, None] == other_marks[:, k]
+            near = (shared >= ALIKE) & (groups[:, None] != other_groups)
+            if np.array_equal(ids, other_ids):
+                near = np.triu(near)
+            yield (ids, groups, sides[0][3]), (other_ids, other_groups, sides[1][3]), np.nonzero(near)
+
+
+def _with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (ids, *_), (other_ids, *_), (one, other) in _met(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(np.union1d(ids[one], other_ids[other]))], ["id"])
+
+
+def _join_groups(weights, similar: float):
+    """Links that join groups within a pair of blocks; pairs that earlier links have joined are passed over."""
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (ids, groups, packed), (other_ids, other_groups, other_packed), (one, other) in _met(batches):
+            above = {g: g for g in np.union1d(groups, other_groups).tolist()}
+
+            def top(g: int) -> int:
+                while above[g] != g:
+                    above[g] = g = above[above[g]]
+                return g
+
+            texts, other_texts = ([np.frombuffer(t, np.uint64) for t in p.to_pylist()] for p in (packed, other_packed))
+            links = []
+            for i, j in zip(one.tolist(), other.tolist()):
+                a, b = top(int(groups[i])), top(int(other_groups[j]))
+                if a != b and weighted_jaccard(texts[i], other_texts[j], weights.value) >= similar:
+                    above[a] = b
+                    links.append((int(ids[i]), int(other_ids[j])))
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["id", "typical"])
+    return join
+
+
+def block_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of blocks of each bucket that holds several groups, but for those within its largest group.
+
+    ``members`` has ``key``, ``id``, ``group``, ``marks`` and ``shingles``. Each
+    block is one row of arrays, bounded in documents and bytes.
+    """
+    held = members.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("shingles")).alias("bytes"))
+    mixed = held.groupBy("key").agg(
+        F.max(F.struct("n", "group"))["group"].alias("largest"), F.count(F.lit(1)).alias("groups"),
+        F.ceil(F.greatest(F.sum("n") / TOGETHER, F.sum("bytes") / TOGETHER_BYTES)).alias("blocks")).where("groups > 1")
+    contents = ["id", "group", "marks", "shingles"]
+    blocks = members.join(mixed, "key").groupBy(
+        "key", (F.col("group") != F.col("largest")).alias("apart"), F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")).agg(F.collect_list(F.struct(*contents)).alias("m"))
+    names = ["ids", "groups", "marks", "shingles"]
+    blocks = blocks.select("key", "apart", "block", *[F.col(f"m.{c}").alias(n) for c, n in zip(contents, names)])
+    others = blocks.select("key", *[F.col(c).alias(f"other_{c}") for c in blocks.columns if c != "key"])
+    met = blocks.where("apart").join(others, "key").where("not other_apart or block <= other_block")
+    return met.select(*[side + n for side in ("", "other_") for n in names])
+
+
+def links_across_groups(banded: DataFrame, groups: DataFrame, texts: DataFrame, weights, similar: float) -> DataFrame:
+    """Links (id, typical) that join all groups that hold similar documents of one bucket.
+
+    ``banded`` has ``key``, ``id``, ``marks`` and the bucket's ``size``; ``groups``
+    has ``id`` and ``group`` of linked documents; ``weights`` are broadcast. Buckets
+    small enough to have been compared in full are passed over. Samples are compared
+    first; only documents with a likely partner are then compared by their shingles.
+    """
+    members = banded.where(F.col("size") > TYPICAL + 1).join(groups, "id", "left").select(
+        "key", "id", F.coalesce("group", "id").alias("group"), "marks")
+    likely = block_pairs(members.withColumn("shingles", F.lit(b""))).mapInArrow(_with_partner, "id long").distinct().checkpoint()
+    packed = texts.join(likely, "id").mapInArrow(_pack, "id long, shingles binary")
+    return block_pairs(members.join(packed, "id")).mapInArrow(_join_groups(weights, similar), "id long, typical long").distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``id`` and ``group``, the smallest id it is connected to, for every end of ``links`` (id, typical).
 
@@ -257,21 +302,19 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
         F.greatest("id", "typical").alias("id"), F.least("id", "typical").alias("typical")).distinct().checkpoint()
 
     shared = spark.sparkContext.broadcast(weights)
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select("id").unionByName(pairs.select(F.col("typical").alias("id"))).distinct()
-        packed = texts.select(F.col("doc_id").alias("id"), "text").join(wanted, "id").mapInArrow(_pack, "id long, shingles binary")
-        return pairs.join(packed, "id").join(packed.select(F.col("id").alias("typical"), F.col("shingles").alias("typical_shingles")), "typical").mapInArrow(
-            _verify(shared, similar), "id long, typical long, similarity double").select("id", "typical")
-
+    by_id = texts.select(F.col("doc_id").alias("id"), "text")
+    wanted = pairs.select("id").unionByName(pairs.select(F.col("typical").alias("id"))).distinct()
+    packed = by_id.join(wanted, "id").mapInArrow(_pack, "id long, shingles binary")
+    links = pairs.join(packed, "id").join(packed.select(F.col("id").alias("typical"), F.col("shingles").alias("typical_shingles")), "typical").mapInArrow(
+        _verify(shared, similar), "id long, typical long, similarity double")
     # An id with several texts links them.
     same_id = signed.select("doc_id", "a", "b").join(firsts.select("a", "b", "id"), ["a", "b"]).where("doc_id is not null")
     repeated = same_id.select("doc_id", "id").distinct().groupBy("doc_id").agg(F.min("id").alias("typical"), F.max("id").alias("id")).where("id != typical")
-    links = verified(pairs).unionByName(repeated.select("id", "typical")).checkpoint()
+    links = links.select("id", "typical").unionByName(repeated.select("id", "typical")).checkpoint()
     groups = connected(links)
-    missed = pairs_across_groups(banded.select("key", "id", "marks", "size"), groups).join(pairs, ["id", "typical"], "left_anti").checkpoint()
+    missed = links_across_groups(banded, groups, by_id, shared, similar).checkpoint()
     if not missed.isEmpty():
-        groups = connected(links.unionByName(verified(missed)))
+        groups = connected(links.unionByName(missed))
 
     first = firsts.select("a", "b", "id")
     return signed.select("doc_id", "a", "b").join(first, ["a", "b"], "left").join(groups, "id", "left").select("doc_id", F.coalesce("group", "id").alias("group_id"))

@@ -214,18 +214,33 @@ def test_chains_are_one_group(spark):
     assert {r.id: r.group for r in near_duplicates.connected(links).collect()} == {**{i: 0 for i in range(31)}, 50: 50, 51: 50}
 
 
-def test_pairs_across_groups_equal_brute_force(spark, monkeypatch):
+def test_groups_of_a_bucket_are_joined_as_by_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TOGETHER", 7)
-    rng = np.random.default_rng(6)
-    kinds = rng.integers(0, 256, (6, near_duplicates.SAMPLES))
-    rows = []
-    for i in range(90):
-        marks = np.where(rng.random(near_duplicates.SAMPLES) < 0.25, rng.integers(0, 256, near_duplicates.SAMPLES), kinds[i % 6]).astype(np.uint8)
-        rows.append((i // 45, i, marks.tobytes(), 45))
-    rows += [(2, 100 + i, bytes(near_duplicates.SAMPLES), 5) for i in range(5)]  # small: compared before
-    group = {i: 0 if i < 45 else 45 for i in range(90) if i % 3}
-    groups = spark.createDataFrame(list(group.items()), "id long, group long")
-    found = near_duplicates.pairs_across_groups(spark.createDataFrame(rows, "key long, id long, marks binary, size long"), groups).collect()
-    want = {(i, j) for k, i, a, _ in rows[:90] for q, j, b, _ in rows[:90] if k == q and i > j and group.get(i, i) != group.get(j, j)
-            and sum(x == y for x, y in zip(a, b)) >= near_duplicates.ALIKE}
-    assert {(r.id, r.typical) for r in found} == want and len(found) == len(want) > 50
+    rng = random.Random(6)
+    base = [sentence(rng, 150).split() for _ in range(12)]
+    texts = []
+    for i in range(72):
+        words = list(base[i % 12])
+        for _ in range(i % 5):
+            words[rng.randrange(150)] = "changed"
+        texts.append(" ".join(words))
+    weights = np.ones(near_duplicates.COUNTERS, np.float32)
+    found, counts, bounds = near_duplicates.shingle_counts(pa.array(texts))
+    samples = near_duplicates.WeightedSampler(weights).sample(found, counts, bounds)
+    marks = (near_duplicates.mix(samples.view(np.uint32).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(20)).astype(np.uint8)
+    banded = spark.createDataFrame([(i // 36, i, bytearray(m.tobytes()), 36) for i, m in enumerate(marks)], "key long, id long, marks binary, size long")
+    groups = spark.createDataFrame([(i, i % 12) for i in range(36) if i % 12 < 2], "id long, group long")
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    links = near_duplicates.links_across_groups(banded, groups, docs, spark.sparkContext.broadcast(weights), 0.8).collect()
+
+    packed = [found[a:b] << np.uint64(12) | counts[a:b].astype(np.uint64) for a, b in zip(bounds, bounds[1:])]
+    similar = [(i, j) for i in range(72) for j in range(i) if i // 36 == j // 36 and near_duplicates.weighted_jaccard(packed[i], packed[j], weights) >= 0.8]
+    assert {(max(r), min(r)) for r in links} <= set(similar)
+
+    def parts(edges):
+        of = {i: i for i in range(72)}
+        for i, j in [*edges, *((i, i % 12) for i in range(36) if i % 12 < 2)]:
+            of = {k: of[i] if v == of[j] else v for k, v in of.items()}
+        return {frozenset(k for k, v in of.items() if v == g) for g in set(of.values())}
+
+    assert parts(map(tuple, links)) == parts(similar) and len(links) > 20
