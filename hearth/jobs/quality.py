@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearth.operators.quality import run_checks
+from hearth.operators.quality import assert_passes, run_checks
 from hearth.plans.shared import calendar_dimension
 from hearth.session import use_utc
 from hearth.sources.tables import read_table
@@ -13,7 +13,7 @@ CALENDAR_AS_OF = "2024-12-31"
 
 
 def source_uniqueness_checks(spark: SparkSession, root: str) -> DataFrame:
-    """Repeated values of each tested key; use :func:`hearth.operators.quality.assert_passes` to fail a run."""
+    """Repeated values of each tested key; :func:`require_unique_sources` fails on any."""
     use_utc(spark)
     t = {n: read_table(spark, root, n)
          for n in ("bank_transactions", "set_catalogue", "set_parts", "set_alternates")}
@@ -24,3 +24,8 @@ def source_uniqueness_checks(spark: SparkSession, root: str) -> DataFrame:
         (t["set_alternates"], "set_num", "set_alternates"),
         (calendar_dimension(spark, CALENDAR_AS_OF), "calendar_id", "calendar_dimension"),
     ])
+
+
+def require_unique_sources(spark: SparkSession, root: str) -> None:
+    """Fails the run with :class:`hearth.operators.quality.CheckFailed` if any tested key is repeated."""
+    assert_passes(source_uniqueness_checks(spark, root))

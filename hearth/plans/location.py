@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.geo import with_ellipsoid_distance
-from hearth.functions.keys import surrogate_key
+from hearth.functions.keys import plain_text, surrogate_key
 from hearth.functions.money import exact_sum
 from hearth.functions.timeparts import (elapsed_seconds, local_clock, local_hour,
                                         minute_boundaries, utc_date, whole_minutes)
@@ -129,8 +129,8 @@ def pending_address_lookups(states: DataFrame, lookups: DataFrame) -> DataFrame:
     asked = lookups.select(F.col(REQ_LAT).alias("_lat"), F.col(REQ_LON).alias("_lon")).distinct()
     pending = coords.join(asked, (coords.latitude_degrees == asked._lat)
                           & (coords.longitude_degrees == asked._lon), "left_anti")
-    path = F.concat(F.lit("/adgangsadresser/reverse?x="), F.col("longitude_degrees").cast("string"),
-                    F.lit("&y="), F.col("latitude_degrees").cast("string"))
+    path = F.concat(F.lit("/adgangsadresser/reverse?x="), plain_text(F.col("longitude_degrees")),
+                    F.lit("&y="), plain_text(F.col("latitude_degrees")))
     return pending.select("latitude_degrees", "longitude_degrees", path.alias("request_path"))
 
 

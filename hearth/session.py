@@ -33,13 +33,16 @@ def warehouse_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Only when the session names none is one set, under the warehouse root.
+    A local session that names none gets one under the warehouse root. On a
+    cluster that could be a disk of one machine, so it is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = warehouse_root(spark) + "/_checkpoints"
         sc.setCheckpointDir(current)
     return current.rstrip("/")
