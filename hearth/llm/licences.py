@@ -10,8 +10,10 @@ if the paragraph shares most of its word pairs with a template of that family.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import json
+import operator
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -56,8 +58,20 @@ TEXTS = {
               "The warranty covers repairs for two years after purchase.", "He lost his driving license last year.", "A fishing license is required at the lake.",
               "Used with permission of the photographer.", "This product comes without warranty.", "The public domain of the park is open to all."],
 }
-#: A paragraph that speaks of licensing has one of these.
-MARKS = ("licen", "copyright", "permission", "permitted", "warrant", "public domain", "creative commons", "gpl", "cc by", "cc0", "apache.org", "source code form")
+#: Most paragraphs that speak of licensing have one of these.
+STEMS = ("licen", "copyright", "permission", "permitted", "warrant", "public domain", "creative commons", "gpl", "cc by", "cc0", "apache.org", "source code form")
+
+
+def find_marks() -> tuple[str, ...]:
+    """Lower-case strings of which every notice above has one, hyphens read as spaces: the stems, and the names and texts without a stem."""
+    wanted = [name.lower().replace("-", " ") for names in NAMES.values() for name in names]
+    # "BSD 2-Clause" is as clear without the word "License" after it; a bare "MIT" or "BSD" is not.
+    wanted += [short for name in wanted if (short := name.removesuffix(" license")) != name and any(map(str.isdigit, short))]
+    wanted += [text.lower().replace("-", " ").rstrip(".") for texts in TEXTS.values() for text in texts]
+    return *STEMS, *sorted({w for w in wanted if not any(stem in w for stem in STEMS)})
+
+
+MARKS = find_marks()
 FEATURES = 1 << 14
 #: Share of unknown notices that the cut-off may let through.
 LET_THROUGH = 0.05
@@ -105,6 +119,13 @@ class LicenceClassifier:
         return df.withColumn("guess", F.when(F.col("chance") < self.cut_off, F.lit(UNKNOWN)).otherwise(best)).drop("chances", "rawPrediction", "prediction")
 
 
+def speaks(text: Column) -> Column:
+    """Whether a text speaks of licensing."""
+    # As an array's only element, the lower-case text is computed once and not again for each mark.
+    text = F.array(F.replace(F.lower(text), F.lit("-"), F.lit(" ")))
+    return F.exists(text, lambda t: functools.reduce(operator.or_, [F.contains(t, F.lit(mark)) for mark in MARKS]))
+
+
 def scan_licences(docs: DataFrame, classifier: LicenceClassifier | None = None) -> DataFrame:
     """One row per paragraph of ``docs`` that speaks of licensing.
 
@@ -117,12 +138,6 @@ def scan_licences(docs: DataFrame, classifier: LicenceClassifier | None = None)
     spark = docs.sparkSession
     classifier = classifier or LicenceClassifier(spark)
 
-    def speaks(text: Column) -> Column:
-        text, found = F.lower(text), F.lit(False)
-        for mark in MARKS:
-            found = found | F.contains(text, F.lit(mark))
-        return found
-
     lines = docs.where(speaks(F.col("text"))).select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", r"\r?\n")).alias("paragraph", "text"))
     read = classifier.guess(read_words(lines.where(speaks(F.col("text")))))
     # One row per family with the word pairs of each of its templates; a fixed number of rows.

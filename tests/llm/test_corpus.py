@@ -166,6 +166,12 @@ def test_licence_families(spark):
     assert found[5, 0] == (licences.UNKNOWN, False) and {d for d, _ in found} == {0, 1, 4, 5}
 
 
+def test_every_training_notice_is_read(spark):
+    notices = [r.text for r in licences.notices(spark).select("text").distinct().collect()]
+    found = {r.doc_id for r in licences.scan_licences(documents(spark, [*notices, "Nothing of the kind."])).collect()}
+    assert [n for i, n in enumerate(notices) if i not in found] == [] and len(notices) not in found
+
+
 def test_leaks_are_found(spark):
     rng = random.Random(8)
     items = [sentence(rng, 40) for _ in range(12)]
