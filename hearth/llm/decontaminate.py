@@ -29,7 +29,9 @@ RANK, EXTRA = 64, 8
 #: item can be in many passages, but its own words are in few items.
 COMMON = 0.02
 #: Cosine, and share of an item's own length along its direction, from which a passage is compared word by word.
-NEAR, HELD = 0.3, 0.6
+#: A passage may cover only three quarters of an item, of which half the words may be left, and those may be
+#: light ones; a short item is a small part of its passage. Both stay below that, so that no leak is passed over.
+NEAR, HELD = 0.15, 0.25
 #: Shares of an item's words, in order, that make a leak: alone, and along with its answer.
 COPIED, PARAPHRASED, ANSWERED = 0.7, 0.5, 0.8
 #: Words at the end of an item that stand for its answer if it has none.
@@ -196,8 +198,8 @@ def common_words(item: np.ndarray, text: np.ndarray) -> int:
 
 def _find_items(items: Items, vectors: np.ndarray, kind: type):
     """Candidates by cosine, then word by word."""
-    # Long items are searched for by each of their passages.
-    parts = [(i, text[a:a + 2 * HALF]) for i, text in enumerate(items.texts) for a in range(0, max(1, len(text) - HALF), 2 * HALF)]
+    # Long items are searched for by each of their passages. These are equally long and cover the item, so one of them keeps its share of the words.
+    parts = [(i, part) for i, text in enumerate(items.texts) for part in np.array_split(text, max(1, -(-len(text) // (2 * HALF))))]
     owner = np.array([i for i, _ in parts])
     asked = np.array([vectors[p].sum(axis=0) for _, p in parts]) if parts else np.zeros((0, vectors.shape[1]))
     length = np.maximum(np.linalg.norm(asked, axis=1), 1e-9)

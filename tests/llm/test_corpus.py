@@ -182,6 +182,21 @@ def test_leaks_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect()) == [(40, 0), (41, 1)]
 
 
+def test_reworded_leaks_are_found_at_any_offset(spark):
+    rng = random.Random(9)
+    items = [sentence(rng, n) for n in (59, 64, 96, 40, 18)]
+    texts = []
+    for offset in range(64):
+        words = items[offset % 5].split()
+        # 50 to 75 % of the words stay, the last eight among them, which stand for the answer.
+        left = -(-len(words) * rng.randrange(50, 76) // 100) - 8
+        kept = {*rng.sample(range(len(words) - 8), left), *range(len(words) - 8, len(words))}
+        texts.append(" ".join([sentence(rng, offset), *(w if i in kept else "other" for i, w in enumerate(words)), sentence(rng, 70)]))
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(documents(spark, texts), benchmark).collect()}
+    assert found == {(i, i % 5) for i in range(64)}
+
+
 def test_longest_common_subsequence():
     rng = np.random.default_rng(0)
     for _ in range(50):
