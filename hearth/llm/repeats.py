@@ -16,9 +16,9 @@ their first ``length`` bytes matter:
 2. Runs that share a name but differ are brought together with their bytes, and
    a suffix array over them finds each suffix's earlier match.
 
-Equal runs are combined before the shuffle, and names with very many different
-runs are split by their windows' content, so no text that many documents share
-gathers in one task.
+Equal runs are combined before the shuffle. For names with very many different
+runs, the first place of each window's content is found by an aggregate instead,
+so no text that many documents share is sorted in one task.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ from hearth.session import checkpoint_root
 LENGTH = 100
 #: Bytes of the short hashes that name windows.
 GRAM = 24
-#: Different runs of one name that are compared in one task; beyond, each window is sent on its own.
+#: Different runs of one name that are compared in one task; beyond, each window is looked up by its hash.
 TOGETHER = 20_000
 #: Suffixes sorted at once.
 SORTED = 1_000_000
@@ -153,14 +153,7 @@ def _cut_runs(length: int):
             for i in range(batch.num_rows):
                 text = (batch.column("text")[i].as_py() or "").encode()
                 runs = batch.column("runs")[i].values
-                start, windows, name, rivals = (runs.field(f).to_numpy() for f in ("start", "windows", "name", "rivals"))
-                many = rivals > TOGETHER
-                if many.any():
-                    each = np.repeat(start[many], windows[many])
-                    each = each + np.arange(len(each)) - np.repeat(np.cumsum(windows[many]) - windows[many], windows[many])
-                    hashes = window_hashes(np.frombuffer(text, np.uint8), length)[each].view(np.int64)
-                    start, name = np.r_[start[~many], each].astype(np.int32), np.r_[name[~many], hashes]
-                    windows = np.r_[windows[~many], np.ones(len(each), windows.dtype)]
+                start, windows, name = (runs.field(f).to_numpy() for f in ("start", "windows", "name"))
                 size = len(start)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(name), pa.array(np.full(size, batch.column("doc")[i].as_py(), np.int64)), pa.array(np.full(size, batch.column("mark")[i].as_py(), np.int32)),
@@ -169,6 +162,33 @@ def _cut_runs(length: int):
     return cut
 
 
+def _hash_runs(length: int):
+    """Name, content hash and place of every window of each document's crowded runs."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                text = (batch.column("text")[i].as_py() or "").encode()
+                runs = batch.column("runs")[i].values
+                start, windows, name = (runs.field(f).to_numpy() for f in ("start", "windows", "name"))
+                each = np.repeat(start - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+                hashes = window_hashes(np.frombuffer(text, np.uint8), length)[each].view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(name, windows)), pa.array(hashes), pa.array(np.full(len(each), batch.column("doc")[i].as_py(), np.int64)),
+                     pa.array(np.full(len(each), batch.column("mark")[i].as_py(), np.int32)), pa.array(each.astype(np.int32))],
+                    ["name", "content", "doc", "mark", "start"])
+    return split
+
+
+def later_windows(windows: DataFrame) -> DataFrame:
+    """Windows whose ``name`` and ``content`` an earlier place has too, however many share them."""
+    key, place = ["name", "content"], F.struct("doc", "mark", "start")
+    firsts = windows.groupBy(*key).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Contents with very many places are few, so they are broadcast, and their windows stay where they are.
+    hot = F.broadcast(firsts.where(F.col("n") > TOGETHER))
+    rest = windows.join(hot, key, "left_anti").join(firsts.where(F.col("n") <= TOGETHER), key)
+    return windows.join(hot, key).unionByName(rest).where(place > F.col("first")).select("doc", "mark", "start", F.lit(1).alias("windows"))
+
+
 def earlier_matches(data: np.ndarray, suffixes: np.ndarray, group: np.ndarray, place: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """Which suffixes of ``data`` have a previous factor of ``length`` bytes or more in their group.
 
@@ -272,10 +292,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def of_documents(found: DataFrame, *columns: str) -> DataFrame:
         return found.groupBy("doc", "mark").agg(F.collect_list(F.struct(*columns)).alias("runs"))
 
-    open_ = of_documents(runs.where("rivals > 0"), "start", "windows", "name", "rivals")
+    open_ = of_documents(runs.where(F.col("rivals").between(1, TOGETHER)), "start", "windows", "name")
     cut = texts.join(open_, ["doc", "mark"]).select("doc", "mark", "text", "runs").mapInArrow(
         _cut_runs(length), "name long, doc long, mark int, start int, bytes binary")
     matched = cut.repartition(buckets, "name").mapInArrow(_match_suffixes(length), "doc long, mark int, start int, windows int")
+    crowded = runs.where(F.col("rivals") > TOGETHER)
+    if not crowded.isEmpty():
+        windows = texts.join(of_documents(crowded, "start", "windows", "name"), ["doc", "mark"]).select("doc", "mark", "text", "runs").mapInArrow(
+            _hash_runs(length), "name long, content long, doc long, mark int, start int")
+        matched = matched.unionByName(later_windows(windows.checkpoint()))
     repeated = of_documents(runs.where("rivals = 0").select("doc", "mark", "start", "windows").unionByName(matched), "start", "windows")
     # Both joins read the same columns of the texts, so that these are shuffled once.
     return texts.join(repeated, ["doc", "mark"], "left").select("doc", "text", "runs").mapInArrow(

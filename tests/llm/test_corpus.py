@@ -66,6 +66,28 @@ def test_hot_names_are_split_without_changing_results(spark, texts, monkeypatch)
     assert sorted(map(tuple, repeats.remove_repeats(docs).collect())) == plain
 
 
+def test_passage_of_many_documents_is_not_sorted_in_one_task(spark, monkeypatch):
+    rng = random.Random(6)
+    passage = sentence(rng, 60)
+    docs = documents(spark, [sentence(rng, 20) + passage + sentence(rng, 20) for _ in range(40)])
+    plain = sorted(map(tuple, repeats.remove_repeats(docs).collect()))
+    match = repeats._match_suffixes
+
+    def watched(length):
+        inner = match(length)
+
+        def check(batches):
+            batches = list(batches)
+            names = [name for batch in batches for name in batch.column("name").to_pylist()]
+            assert max(map(names.count, names), default=0) <= 10
+            yield from inner(iter(batches))
+        return check
+
+    monkeypatch.setattr(repeats, "TOGETHER", 10)
+    monkeypatch.setattr(repeats, "_match_suffixes", watched)
+    assert sorted(map(tuple, repeats.remove_repeats(docs).collect())) == plain and sum(row[2] > 0 for row in plain) == 39
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a.example/", "<p>é</p>"), (2, None, None), (3, "http://c.example/\r\nx", "<p>é</p>"), (4, "u", ""), (None, "v", "<p>é</p>"), (5, "w", "y" * 100_000)]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
