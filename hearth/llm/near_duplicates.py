@@ -308,9 +308,10 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     links = pairs.join(packed, "id").join(packed.select(F.col("id").alias("typical"), F.col("shingles").alias("typical_shingles")), "typical").mapInArrow(
         _verify(shared, similar), "id long, typical long, similarity double")
     # An id with several texts links them.
-    same_id = signed.select("doc_id", "a", "b").join(firsts.select("a", "b", "id"), ["a", "b"]).where("doc_id is not null")
-    repeated = same_id.select("doc_id", "id").distinct().groupBy("doc_id").agg(F.min("id").alias("typical"), F.max("id").alias("id")).where("id != typical")
-    links = links.select("id", "typical").unionByName(repeated.select("id", "typical")).checkpoint()
+    same_id = signed.select("doc_id", "a", "b").join(firsts.select("a", "b", "id"), ["a", "b"]).where("doc_id is not null").select("doc_id", "id").distinct()
+    several = same_id.groupBy("doc_id").agg(F.min("id").alias("typical"), F.max("id").alias("last")).where("last != typical")
+    repeated = same_id.join(several, "doc_id").where("id != typical").select("id", "typical").distinct()
+    links = links.select("id", "typical").unionByName(repeated).checkpoint()
     groups = connected(links)
     missed = links_across_groups(banded, groups, by_id, shared, similar).checkpoint()
     if not missed.isEmpty():

@@ -240,6 +240,14 @@ def test_near_duplicates_are_grouped(spark):
     assert [groups[i] for i in range(20, 30)] == [0] * 5 + [4, 26, 26, 28, 28]
 
 
+def test_all_texts_of_one_id_are_one_group(spark):
+    rng = random.Random(7)
+    base = [sentence(rng, 50) for _ in range(5)]
+    docs = spark.createDataFrame([*enumerate(base), *((10, text) for text in base[:4])], "doc_id long, text string")
+    groups = {(r.doc_id, r.group_id) for r in near_duplicates.near_duplicates(docs).collect()}
+    assert groups == {(0, 0), (1, 0), (2, 0), (3, 0), (10, 0), (4, 4)}
+
+
 def test_samples_match_as_often_as_weighted_jaccard():
     rng = random.Random(5)
     words = sentence(rng, 400).split()
