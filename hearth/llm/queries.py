@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import decontaminate, licences, mixing, near_duplicates, neighbours, quality, repeats, sharding, toxicity, warc
+from hearth.llm import decontaminate, importance, licences, mixing, near_duplicates, neighbours, quality, repeats, sharding, toxicity, warc
 from hearth.session import checkpoint_root, fresh_dir
 from hearth.sources.tables import read_table
 
@@ -73,3 +73,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
+
+
+def target_like_draw(spark: SparkSession, root: str) -> DataFrame:
+    """Draws the tenth of the documents whose words are spread most like the benchmark's."""
+    return importance.draw_like_target(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
