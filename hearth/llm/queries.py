@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm import decontaminate, importance, licences, mixing, near_duplicates, neighbours, quality, repeats, sharding, toxicity, warc
+from hearth.llm import decontaminate, importance, language_model, licences, mixing, near_duplicates, neighbours, quality, repeats, sharding, toxicity, warc
 from hearth.session import checkpoint_root, fresh_dir
 from hearth.sources.tables import read_table
 
@@ -78,3 +78,10 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def target_like_draw(spark: SparkSession, root: str) -> DataFrame:
     """Draws the tenth of the documents whose words are spread most like the benchmark's."""
     return importance.draw_like_target(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is under a language model; a tenth of the documents is held out from learning."""
+    apart = quality.held_out(F.col("doc_id"), 10, 0)
+    scores = language_model.score_texts(read_table(spark, root, "documents"), ~apart)
+    return scores.select("doc_id", apart.alias("held_out"), *scores.columns[1:])

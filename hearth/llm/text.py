@@ -75,17 +75,20 @@ def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return mix((total[width:] - total[:-width]) * down[:len(data) - width + 1])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All words of a batch: hash, first byte, end, and the index of the first word of each text, with the total last."""
+def words(data: np.ndarray, offsets: np.ndarray, of: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All words of a batch: hash, first byte, end, and the index of the first word of each text, with the total last.
+
+    Words are runs of the bytes that ``of`` marks.
+    """
     hashes, starts, ends = [], [], []
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     at = 0
     while at < len(data):
         to = min(len(data), at + PIECE)
-        while to < len(data) and not cut[to] and WORD_BYTES[data[to]] and WORD_BYTES[data[to - 1]]:
+        while to < len(data) and not cut[to] and of[data[to]] and of[data[to - 1]]:
             to += 1
-        inside = WORD_BYTES[data[at:to]]
+        inside = of[data[at:to]]
         first = inside & np.r_[True, ~inside[:-1] | cut[at + 1:to]]
         last = inside & np.r_[~inside[1:] | cut[at + 1:to], True]
         s, e = np.flatnonzero(first), np.flatnonzero(last) + 1
