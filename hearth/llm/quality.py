@@ -10,7 +10,7 @@ blocks, and the labels of the nearest vote, weighted by similarity.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm.text import PIECE, mix, pieces, strings, words
+from hearth.session import checkpoint_root, fresh_dir
 
 #: Most labelled documents that the classifier keeps; a fixed bound on what is broadcast.
 KNOWN = 6000
@@ -63,25 +64,13 @@ def term_counts(column: pa.Array) -> np.ndarray:
 
 @dataclass
 class LatentVotes:
-    """Labelled vectors in a latent-semantic space."""
+    """Term weights, the basis of a latent-semantic space, and the labelled documents' vectors in it."""
 
     weights: np.ndarray
     basis: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
 
-    @classmethod
-    def fit(cls, counts: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> LatentVotes:
-        weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-        matrix = cls._weigh(counts, weights)
-        # Randomised range finder with two power steps.
-        basis = np.random.default_rng(3).normal(size=(matrix.shape[1], min(dimensions + 10, *matrix.shape))).astype(np.float32)
-        for _ in range(3):
-            basis, _ = np.linalg.qr(matrix.T @ (matrix @ basis))
-        _, _, turn = np.linalg.svd(matrix @ basis, full_matrices=False)
-        basis = basis @ turn[:dimensions].T
-        return cls(weights, basis, cls._unit(matrix @ basis), labels.astype(np.float32))
-
     @staticmethod
     def _unit(matrix: np.ndarray) -> np.ndarray:
         return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
@@ -108,8 +97,30 @@ class LatentVotes:
         return np.clip(out, 0, 1)
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, known: int = KNOWN) -> LatentVotes:
-    """Fits the classifier on at most ``known`` rows of ``labels`` (doc_id, label 0 or 1), the first by a hash of their id."""
+def _total(known: DataFrame, make: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum of ``make(counts)`` over all labelled documents; each task adds up its own and sends one array."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [make(_counts(batch)) for batch in batches if batch.num_rows]
+        if parts:
+            total = np.sum(parts, axis=0, dtype=np.float64)
+            yield pa.record_batch([pa.array([total.tobytes()], pa.binary()), [list(total.shape)]], ["part", "shape"])
+
+    rows = known.mapInArrow(add, "part binary, shape array<long>").toArrow().to_pylist()
+    return np.sum([np.frombuffer(r["part"]).reshape(r["shape"]) for r in rows], axis=0)
+
+
+def _counts(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.float32).reshape(-1, TERMS)
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, known: int = KNOWN, dimensions: int = DIMENSIONS) -> LatentVotes:
+    """Fits the classifier on at most ``known`` rows of ``labels`` (doc_id, label 0 or 1), the first by a hash of their id.
+
+    The labelled documents' term counts stay on the executors, in the shared
+    checkpoint folder. Only sums over them and their latent vectors reach the driver.
+    """
+    spark = docs.sparkSession
     chosen = labels.where(F.col("label").isin(0, 1)).select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,11 +132,38 @@ def learn_quality(docs: DataFrame, labels: DataFrame, known: int = KNOWN) -> Lat
 
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("label").cast("int").alias("label"), "text")
-    rows = found.mapInArrow(count, "doc_id long, label int, counts binary").limit(2 * known).toArrow().sort_by("doc_id")
-    if not rows.num_rows:
+    path = fresh_dir(checkpoint_root(spark), "labelled")
+    # A few thousand rows make a few tasks of some megabytes each.
+    found.mapInArrow(count, "doc_id long, label int, counts binary").limit(2 * known).repartition(8, "doc_id").write.parquet(path)
+    rows = spark.read.parquet(path)
+    size = rows.count()
+    if not size:
         return LatentVotes(np.ones(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0, np.float32))
-    counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.float32).reshape(-1, TERMS)
-    return LatentVotes.fit(counts, rows.column("label").to_numpy())
+    weights = (np.log((1 + size) / (1 + _total(rows, lambda c: (c > 0).sum(axis=0)))) + 1).astype(np.float32)
+
+    # Randomised range finder with two power steps.
+    basis = np.random.default_rng(3).normal(size=(TERMS, min(dimensions + 10, size, TERMS))).astype(np.float32)
+    for _ in range(3):
+        def product(counts: np.ndarray, basis: np.ndarray = basis) -> np.ndarray:
+            matrix = LatentVotes._weigh(counts, weights)
+            return matrix.T @ (matrix @ basis)
+        basis = np.linalg.qr(_total(rows, product))[0].astype(np.float32)
+
+    def squares(counts: np.ndarray) -> np.ndarray:
+        latent = LatentVotes._weigh(counts, weights) @ basis
+        return latent.T @ latent
+
+    _, turn = np.linalg.eigh(_total(rows, squares))
+    basis = basis @ turn[:, ::-1][:, :dimensions].astype(np.float32)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = LatentVotes._unit(LatentVotes._weigh(_counts(batch), weights) @ basis)
+            yield pa.record_batch([batch.column("doc_id"), batch.column("label"), pa.array([v.tobytes() for v in vectors], pa.binary())], ["doc_id", "label", "vector"])
+
+    latent = rows.mapInArrow(place, "doc_id long, label int, vector binary").toArrow().sort_by("doc_id")
+    vectors = np.frombuffer(b"".join(latent.column("vector").to_pylist()), np.float32).reshape(latent.num_rows, -1)
+    return LatentVotes(weights, basis, vectors, latent.column("label").to_numpy().astype(np.float32))
 
 
 def quality_of(text: Column, model: LatentVotes) -> Column:
