@@ -30,6 +30,8 @@ SHARE = 1 / 20_000
 SWEEPS = 6
 #: Bytes of text encoded together; a longer text makes a block of its own.
 BLOCK = 1 << 25
+#: Bits that hold the place of a word or text in its block; the block's number has the bits above.
+PLACES = 31
 #: Part of one occurrence of every word that its class sets aside for unknown words.
 DISCOUNT = 0.75
 #: Weight, in tokens, of the classes' overall shares in the transitions from each class.
@@ -66,7 +68,8 @@ def encode(docs: DataFrame, block_bytes: int = BLOCK) -> DataFrame:
                                 [_bytes(lengths, np.int32)], [ids], [learn.tolist()]], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, size, held = TaskContext.get().partitionId() << 32, 0, []
+        # Numbers leave 31 bits for the places of a block's words.
+        number, size, held = TaskContext.get().partitionId() << 12, 0, []
         for batch in batches:
             for piece in pieces(batch, "text"):
                 data, offsets = strings(piece.column("text"))
@@ -306,13 +309,13 @@ def score_texts(docs: DataFrame, learn: Column, block_bytes: int = BLOCK) -> Dat
 
     def members(block: Block) -> list[np.ndarray]:
         size = len(block.words)
-        return [block.words, np.full(size, block.number), np.arange(size, dtype=np.int32), block.counts, known.of_block(block).astype(np.int8)]
+        return [block.words, (block.number << PLACES) + np.arange(size), block.counts, known.of_block(block).astype(np.int8)]
 
     # A word has one row per block at most; the block where it is most frequent decides its class.
     one = Window.partitionBy("word")
-    found = _per_block(encoded, "word long, block long, place int, n int, class byte", members).select(
-        "block", "place", F.sum("n").over(one).alias("n"), F.max(F.struct("n", "class")).over(one)["class"].alias("class"),
-        (F.col("block") == F.min("block").over(one)).alias("first"))
+    found = _per_block(encoded, "word long, place long, n int, class byte", members).select(
+        "place", F.sum("n").over(one).alias("n"), F.max(F.struct("n", "class")).over(one)["class"].alias("class"),
+        (F.col("place") == F.min("place").over(one)).alias("first"))
     found.write.option("compression", "zstd").parquet(f"{folder}/vocabulary")
     vocabulary = spark.read.parquet(f"{folder}/vocabulary")
 
@@ -344,8 +347,10 @@ def score_texts(docs: DataFrame, learn: Column, block_bytes: int = BLOCK) -> Dat
             counts.append(n[at:])
             classes.append(kind[at:])
 
-    texts = encoded.select("block", "tokens", "lengths", "ids")
-    rows = vocabulary.drop("first").unionByName(texts, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.asc_nulls_last("place"))
+    texts = encoded.select((F.shiftleft(F.col("block") + 1, PLACES) - 1).alias("place"), "tokens", "lengths", "ids")
+    rows = vocabulary.drop("first").unionByName(texts, allowMissingColumns=True)
+    # One whole number as the key lets Spark sort without comparing rows.
+    rows = rows.repartition(F.shiftright("place", PLACES)).sortWithinPartitions("place")
     scored = rows.select("n", "class", "tokens", "lengths", "ids").mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score",
                          F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))
