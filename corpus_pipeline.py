@@ -16,8 +16,18 @@ from hearth.session import checkpoint_root, fresh_dir
 from hearth.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select(F.col("doc_id").alias("_dropped")).distinct(), F.col("doc_id") == F.col("_dropped"), "left_anti")
+#: Keys made for rows without an id lie above this number, so that documents with an id come first.
+UNNAMED = 1 << 62
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Adds ``_key``: the id, or for rows without one a number made from the text."""
+    made = F.lit(UNNAMED) + F.pmod(F.xxhash64("text"), F.lit(UNNAMED - 1))
+    return docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), made))
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    return docs.join(keys.select(F.col("doc_id").alias("_dropped")).distinct(), F.col("_key") == F.col("_dropped"), "left_anti")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -28,13 +38,25 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def keep_first_of_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document of smallest id from each group of near duplicates; documents without an id stay."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("doc_id != group_id"))
+    """Keeps one document from each group of near duplicates: the one of smallest id, or any if none has an id.
+
+    Rows that share an id are one document, of which the first row by text stays.
+    """
+    keyed = _keyed(docs)
+    groups = near_duplicates.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    kept = _without(keyed, groups.where("doc_id != group_id"))
+    again = kept.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_key")
+    single = kept.join(again, "_key", "left_anti")
+    columns = [F.col(c) for c in docs.columns]
+    first = kept.join(again, "_key", "left_semi").groupBy("_key").agg(F.min_by(F.struct(*columns), F.struct("text", *columns)).alias("row"))
+    return single.select(*columns).unionByName(first.select("row.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that contain a benchmark item."""
-    return _without(docs, decontaminate.find_leaks(docs, read_table(spark, root, "benchmark")))
+    keyed = _keyed(docs)
+    leaks = decontaminate.find_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, root, "benchmark"))
+    return _without(keyed, leaks).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
