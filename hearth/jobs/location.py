@@ -50,6 +50,10 @@ def pending_address_lookups(spark: SparkSession, root: str) -> DataFrame:
     return loc.pending_address_lookups(_states(spark, root), _lookups(spark, root))
 
 
+def nearby_address_reuse(spark: SparkSession, root: str) -> DataFrame:
+    return loc.nearby_address_reuse(_states(spark, root), _lookups(spark, root))
+
+
 def address_cache_merge(spark: SparkSession, root: str) -> DataFrame:
     return loc.address_cache(_lookups(spark, root))
 

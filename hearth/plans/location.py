@@ -19,6 +19,7 @@ from hearth.functions.money import exact_sum
 from hearth.functions.timeparts import (elapsed_seconds, local_clock, local_hour,
                                         minute_boundaries, utc_date, whole_minutes)
 from hearth.operators.merge import latest_per_key
+from hearth.operators.nearest import nearest_within
 from hearth.operators.ordered import Key, previous_row, running_totals
 
 LAT, LON = "attributes__latitude", "attributes__longitude"
@@ -134,6 +135,25 @@ def pending_address_lookups(states: DataFrame, lookups: DataFrame) -> DataFrame:
     return pending.select("latitude_degrees", "longitude_degrees", path.alias("request_path"))
 
 
+def nearby_address_reuse(states: DataFrame, lookups: DataFrame, radius: float = 150.0) -> DataFrame:
+    """Coordinates that still need a lookup, with the nearest known address at most ``radius`` metres away.
+
+    Saves requests to the geocoder. Equally near addresses give the lowest lookup id;
+    coordinates without an address in reach are left out.
+    """
+    pending = pending_address_lookups(states, lookups).select("latitude_degrees", "longitude_degrees")
+    known = address_cache(lookups).where(F.col("adressebetegnelse").isNotNull()).select(
+        F.col(REQ_LAT).alias("latitude_degrees"), F.col(REQ_LON).alias("longitude_degrees"), "lookup_id", F.col("adressebetegnelse").alias("address"))
+    found = nearest_within(pending, known, radius, "latitude_degrees", "longitude_degrees", "lookup_id")
+    return found.select("latitude_degrees", "longitude_degrees", "nearest.lookup_id", "nearest.address", "distance_metres")
+
+
+def with_current_address(positions: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Adds ``address``, the label kept for exactly the coordinates ``latitude`` and ``longitude``."""
+    cache = address_cache(lookups).select(F.col(REQ_LAT).alias("_lat"), F.col(REQ_LON).alias("_lon"), F.col("adressebetegnelse").alias("address"))
+    return positions.join(cache, (F.col("latitude") == F.col("_lat")) & (F.col("longitude") == F.col("_lon")), "left").drop("_lat", "_lon")
+
+
 def address_answer_changes(lookups: DataFrame) -> DataFrame:
     """Consecutive answers for one coordinate pair whose address label differs."""
     w = Window.partitionBy(REQ_LAT, REQ_LON).orderBy("fetched_at", "lookup_id")

@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "hearth.warehouse.dir"
+STATE_CONF = "hearth.state.dir"
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -51,3 +52,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(root: str, label: str) -> str:
     """A folder name no earlier run has used, for one run's state or output."""
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def state_dir(spark: SparkSession, job: str) -> str:
+    """Folder where an incremental job keeps its tables and its progress.
+
+    With ``hearth.state.dir`` set, each run of a job goes on where the last one
+    stopped. Without it, every run starts anew in a folder beside the checkpoints.
+    """
+    root = spark.conf.get(STATE_CONF, None)
+    return f"{root.rstrip('/')}/{job}" if root else fresh_dir(checkpoint_root(spark), job)
