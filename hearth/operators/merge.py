@@ -21,6 +21,15 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     return picked.select(*[F.col("_row")[c].alias(c) for c in cols])
 
 
+def with_common_types(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with one type for each column they share: double for different numbers, else text."""
+    numbers = ("bigint", "int", "double", "float")
+    types = dict(right.dtypes)
+    casts = {name: "double" if kind in numbers and types[name] in numbers else "string" for name, kind in left.dtypes if types.get(name, kind) != kind}
+    cast = {name: F.col(name).cast(kind) for name, kind in casts.items()}
+    return left.withColumns(cast), right.withColumns(cast)
+
+
 def merge_upsert(current: DataFrame, batch: DataFrame, keys: list[str],
                  batch_order: list[Column] | None = None) -> DataFrame:
     """Rows of ``batch`` replace rows of ``current`` with an equal key; the rest stay.

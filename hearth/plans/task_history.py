@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from hearth.operators.merge import latest_per_key
 from hearth.operators.ordered import Key, previous_row, running_totals
@@ -45,7 +46,7 @@ def content_digest(text: str | None) -> str | None:
     return hashlib.sha256(json.dumps(record, sort_keys=True).encode()).hexdigest()
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _digest(records: pa.Array) -> pa.Array:
     return pa.array([content_digest(r) for r in records.to_pylist()], pa.string())
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearth.functions.keys import plain_text
-from hearth.jobs.ingest import load_all_sources
+from hearth.jobs import base_tables
+from hearth.jobs.base_tables import TABLES, base_tables_load, committed_files, load_base_tables, quarantine, read_base_table
 from hearth.operators.quality import CheckFailed, assert_passes, check_unique
 from hearth.sources.writers import publish_table
 
@@ -36,23 +37,61 @@ def land(spark, folder, rows, first_id):
     return str(folder)
 
 
-def test_a_later_load_deletes_nothing_and_repeats_change_nothing(spark, tmp_path):
-    out = str(tmp_path / "out")
+def stored(spark, out):
+    """All rows of all base tables under ``out``, in order."""
+    files = committed_files(spark, out)
+    names = [name for tables in TABLES.values() for name in tables] + ["items__labels"]
+    rows = {name: sorted(str(r.asDict()) for r in read_base_table(spark, out, name).collect()) if name in files else [] for name in names}
+    return rows | {"quarantine": [str(r) for r in quarantine(spark, out).collect()]}
+
 
-    def load(root):
-        paths = load_all_sources(spark, root, out)
-        return {name: sorted(map(str, spark.read.parquet(path).collect())) for name, path in paths.items()}
+def load(spark, root, out):
+    load_base_tables(spark.read.parquet(f"{root}/api_responses.parquet"), out)
+    return stored(spark, out)
 
+
+def test_a_later_load_deletes_nothing_and_repeats_change_nothing(spark, tmp_path):
+    out = str(tmp_path / "out")
     first, second = land(spark, tmp_path / "a", FIRST, 0), land(spark, tmp_path / "b", SECOND, 100)
-    before = load(first)
-    assert load(first) == before
+    before = load(spark, first, out)
+    assert load(spark, first, out) == before
     assert {n: len(before[n]) for n in ("transactions", "orgs", "workspaces", "docs", "sets", "lego_parts", "states", "items", "items__labels", "quarantine")} == {
         "transactions": 1, "orgs": 1, "workspaces": 0, "docs": 1, "sets": 2, "lego_parts": 2, "states": 2, "items": 2, "items__labels": 2, "quarantine": 0}
-    after = load(second)
+    after = load(spark, second, out)
     assert {n: len(after[n]) for n in ("orgs", "docs", "sets", "lego_parts", "states", "items", "items__labels", "quarantine")} == {
         "orgs": 1, "docs": 1, "sets": 2, "lego_parts": 2, "states": 3, "items": 2, "items__labels": 2, "quarantine": 1}
-    assert any("quantity=9" in r for r in after["lego_parts"]) and any("name='z'" in r for r in after["items"])
-    assert load(second) == after
+    assert any("'quantity': 9" in r for r in after["lego_parts"]) and any("'name': 'z'" in r for r in after["items"])
+    assert load(spark, second, out) == after
+
+
+def test_a_load_that_stops_halfway_changes_nothing(spark, tmp_path, monkeypatch):
+    out = str(tmp_path / "out")
+    before = load(spark, land(spark, tmp_path / "a", FIRST, 0), out)
+    second = land(spark, tmp_path / "b", SECOND, 100)
+
+    def fail(*_):
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as broken:
+        broken.setitem(base_tables.LOADERS, "catalogue", fail)
+        with pytest.raises(RuntimeError, match="lost"):
+            load(spark, second, out)
+    assert stored(spark, out) == before
+    after = load(spark, second, out)
+    assert after != before
+    land(spark, tmp_path / "c", FIRST, 0)
+    both = spark.read.parquet(f"{tmp_path}/c/api_responses.parquet", f"{second}/api_responses.parquet")
+    load_base_tables(both, str(tmp_path / "once"))
+    assert stored(spark, str(tmp_path / "once")) == after
+
+
+def test_row_counts_of_all_tables(spark, tmp_path):
+    counts = {(r.dataset, r.table_name): r.rows for r in base_tables_load(spark, land(spark, tmp_path / "a", FIRST, 0)).collect()}
+    assert len(counts) == 24 and {k[1]: n for k, n in counts.items() if n} == {
+        "transactions": 1, "orgs": 1, "docs": 1, "sets": 2, "lego_parts": 2, "states": 2, "items": 2}
+    none = tmp_path / "none"
+    spark.createDataFrame([], RESPONSE).write.parquet(f"{none}/api_responses.parquet")
+    assert {r.rows for r in base_tables_load(spark, str(none)).collect()} == {0}
 
 
 def test_a_repeated_key_fails_the_run(spark):
