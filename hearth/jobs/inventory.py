@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearth.plans import inventory as inv
-from hearth.session import use_utc
+from hearth.session import checkpoint_root, use_utc, warehouse_root
 from hearth.sources.tables import read_table
+from hearth.sources.writers import publish_table
 
 
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -103,6 +105,16 @@ def alternate_builds_per_set(spark: SparkSession, root: str) -> DataFrame:
     return inv.alternate_builds_per_set(owned, alts)
 
 
+def unowned_set_buildability(spark: SparkSession, root: str) -> DataFrame:
+    """Judges every set outside the collection; the pieces each lacks are published as ``missing_pieces``."""
+    owned, parts, cat = _tables(spark, root, "owned_sets", "set_parts", "set_catalogue")
+    checkpoint_root(spark)
+    needs = inv.unowned_set_needs(owned, parts).checkpoint()
+    missing = needs.where("needed > stock").select("set_num", "part_num", "color_id", (F.col("needed") - F.col("stock")).alias("missing"))
+    publish_table(missing, warehouse_root(spark), "missing_pieces")
+    return inv.unowned_set_buildability(needs, cat)
+
+
 def collection_spend_by_year(spark: SparkSession, root: str) -> DataFrame:
     (owned,) = _tables(spark, root, "owned_sets")
     return inv.collection_spend_by_year(owned)

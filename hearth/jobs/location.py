@@ -78,6 +78,10 @@ def daily_distance_per_tracker(spark: SparkSession, root: str) -> DataFrame:
     return loc.daily_distance_per_tracker(loc.per_device_tracks(_states(spark, root)))
 
 
+def daily_time_per_place(spark: SparkSession, root: str) -> DataFrame:
+    return loc.daily_time_per_place(_states(spark, root))
+
+
 def state_runs(spark: SparkSession, root: str) -> DataFrame:
     return loc.state_runs(_states(spark, root))
 

@@ -283,6 +283,30 @@ def alternate_build_feasibility(alternates: DataFrame, parts: DataFrame, owned:
     )
 
 
+def unowned_set_needs(owned: DataFrame, parts: DataFrame) -> DataFrame:
+    """Pieces that each set outside the collection needs, by part and colour, with how many the collection holds (``stock``).
+
+    Both sides are summed before they meet, so a part found in every set costs one
+    stock row and one row per set.
+    """
+    numbers = owned.where("fields__set_number is not null").select(F.col("fields__set_number").alias("_owned")).distinct()
+    needs = not_spare(parts).join(numbers, F.col("set_num") == F.col("_owned"), "left_anti").groupBy(
+        "set_num", F.col("part__part_num").alias("part_num"), F.col("color__id").alias("color_id")).agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("needed"))
+    stock = part_colour_demand(owned, parts).select(F.col("part_num").alias("_part"), F.col("color_id").alias("_color"), "pieces")
+    held = needs.join(stock, F.col("part_num").eqNullSafe(F.col("_part")) & F.col("color_id").eqNullSafe(F.col("_color")), "left")
+    return held.select("set_num", "part_num", "color_id", "needed", F.coalesce("pieces", F.lit(0)).alias("stock"))
+
+
+def unowned_set_buildability(needs: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """How much of each set the collection's pieces could build; each set is judged alone, with the whole stock."""
+    short = F.col("needed") > F.col("stock")
+    sets = needs.groupBy("set_num").agg(
+        F.sum("needed").alias("pieces_needed"), F.sum(F.least("needed", "stock")).alias("pieces_in_stock"), F.count_if(short).alias("missing_lots"))
+    names = catalogue.select(F.col("set_num").alias("_set"), F.col("name").alias("set_name"))
+    return sets.join(names, F.col("set_num") == F.col("_set"), "left").select(
+        "set_num", "set_name", "pieces_needed", "pieces_in_stock", "missing_lots", (F.col("missing_lots") == 0).alias("buildable"))
+
+
 def collection_spend_by_year(owned: DataFrame) -> DataFrame:
     """Copies, priced copies, spend and average price per UTC purchase year."""
     out = owned.groupBy(F.year("fields__bought").cast("int").alias("year")).agg(

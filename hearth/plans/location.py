@@ -206,6 +206,25 @@ def daily_distance_per_tracker(tracks: DataFrame) -> DataFrame:
         F.max("speed_kilometers_per_hour").alias("max_speed_kmh"))
 
 
+def daily_time_per_place(states: DataFrame) -> DataFrame:
+    """Seconds that each tracker spent at each place per UTC day.
+
+    A tracker stays in a fix's state until its next fix; its last fix lasts no time.
+    Rows of one tracker and time are one fix, whose state was updated last.
+    """
+    fixes = states.where(F.col("last_changed").isNotNull()).groupBy("entity_id", "last_changed").agg(
+        F.max(F.struct("last_updated", "_loaded_at", "state"))["state"].alias("state"))
+    stays = previous_row(fixes, [Key("last_changed")], [(F.date_trunc("day", "last_changed"), True)],
+                         {"_since": "last_changed", "_state": "state"}, partition_by=["entity_id"]).where(F.col("_since").isNotNull())
+    day = 86_400_000_000
+    since, until = F.unix_micros("_since"), F.unix_micros("last_changed")
+    days = F.sequence(F.floor(since / day), F.floor(until / day))
+    parts = stays.select("entity_id", known_location("_state").alias("place"), since.alias("since"), until.alias("until"), F.explode(days).alias("day"))
+    spent = F.least("until", (F.col("day") + 1) * day) - F.greatest("since", F.col("day") * day)
+    total = parts.groupBy("entity_id", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "place").agg(F.sum(spent).alias("micros"))
+    return total.where("micros > 0").select("entity_id", "day", "place", (F.col("micros") / 1_000_000).alias("seconds"))
+
+
 def state_runs(states: DataFrame) -> DataFrame:
     """Maximal runs of consecutive fixes of one tracker with the same state."""
     fixes = tracker_fixes(states).select("entity_id", "last_changed", "state")
