@@ -44,12 +44,12 @@ def keep_first_of_duplicates(spark: SparkSession, docs: DataFrame, root: str) ->
     """
     keyed = _keyed(docs)
     groups = near_duplicates.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
-    kept = _without(keyed, groups.where("doc_id != group_id"))
-    again = kept.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_key")
-    single = kept.join(again, "_key", "left_anti")
+    # Most documents are neither dropped nor repeated and need no row here.
+    listed = groups.groupBy(F.col("doc_id").alias("_listed")).agg(F.max(F.col("doc_id") != F.col("group_id")).alias("_gone"), F.count(F.lit(1)).alias("_n"))
+    marked = keyed.join(listed.where("_gone or _n > 1"), F.col("_key") == F.col("_listed"), "left")
     columns = [F.col(c) for c in docs.columns]
-    first = kept.join(again, "_key", "left_semi").groupBy("_key").agg(F.min_by(F.struct(*columns), F.struct("text", *columns)).alias("row"))
-    return single.select(*columns).unionByName(first.select("row.*"))
+    first = marked.where("not _gone").groupBy("_key").agg(F.min_by(F.struct(*columns), F.struct("text", *columns)).alias("row"))
+    return marked.where("_listed is null").select(*columns).unionByName(first.select("row.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
