@@ -46,7 +46,10 @@ def keep_first_of_duplicates(spark: SparkSession, docs: DataFrame, root: str) ->
     groups = near_duplicates.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
     # Most documents are neither dropped nor repeated and need no row here.
     listed = groups.groupBy(F.col("doc_id").alias("_listed")).agg(F.max(F.col("doc_id") != F.col("group_id")).alias("_gone"), F.count(F.lit(1)).alias("_n"))
-    marked = keyed.join(listed.where("_gone or _n > 1"), F.col("_key") == F.col("_listed"), "left")
+    # Once the list is written, Spark knows its size and sends it to the documents if it is small.
+    path = fresh_dir(checkpoint_root(spark), "duplicates")
+    listed.where("_gone or _n > 1").write.parquet(path)
+    marked = keyed.join(spark.read.parquet(path), F.col("_key") == F.col("_listed"), "left")
     columns = [F.col(c) for c in docs.columns]
     first = marked.where("not _gone").groupBy("_key").agg(F.min_by(F.struct(*columns), F.struct("text", *columns)).alias("row"))
     return marked.where("_listed is null").select(*columns).unionByName(first.select("row.*"))
