@@ -30,9 +30,13 @@ def _cell(*values: Column) -> Column:
 
 
 def ring_points(spark, shards: int, points: int) -> list[tuple[int, int]]:
-    """``(cell, shard)`` of every virtual node, clockwise, at most one for each cell."""
-    nodes = spark.range(shards * points).select(
-        _cell(F.lit("point"), F.col("id")).alias("cell"), (F.col("id") % shards).cast("int").alias("shard"))
+    """``(cell, shard)`` of every virtual node, clockwise, at most one for each cell.
+
+    A node's cell depends on its shard and its number within the shard, so nodes
+    stay where they are when shards are added.
+    """
+    shard, number = F.floor(F.col("id") / points).cast("int"), F.col("id") % points
+    nodes = spark.range(shards * points).select(_cell(F.lit("point"), shard, number).alias("cell"), shard.alias("shard"))
     return [(r.cell, r.shard) for r in nodes.groupBy("cell").agg(F.min("shard").alias("shard")).orderBy("cell").collect()]
 
 

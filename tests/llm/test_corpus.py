@@ -135,6 +135,15 @@ def test_shards_are_balanced_and_gapless(spark, texts):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1 and len(rows) == len(texts)
 
 
+def test_one_more_shard_moves_few_documents(spark):
+    docs = documents(spark, [str(i) for i in range(8000)])
+    before, after = ({r.doc_id: r.shard for r in sharding.shard_documents(docs, n).collect()} for n in (16, 17))
+    moved = [i for i in before if before[i] != after[i]]
+    # At least a seventeenth has to move.
+    assert len(moved) < 0.1 * len(before)
+    assert sum(after[i] < 16 for i in moved) < 0.04 * len(before)
+
+
 def test_overflow_moves_clockwise():
     runs = sharding.plan_overflow([0, 1, 2, 0], [7, 1, 1, 0], 3)
     assert sorted((r["point"], r["first"], r["last"], r["shard"]) for r in runs) == [(0, 0, 2, 0), (0, 3, 4, 1), (0, 5, 6, 2), (1, 0, 0, 1), (2, 0, 0, 2)]
