@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.plans import finance as fin
+from hearth.plans import merchants
 from hearth.plans.shared import calendar_dimension, time_of_day_dimension
 from hearth.session import use_utc
 from hearth.sources.tables import read_table
@@ -111,3 +112,7 @@ def transaction_category_prediction(spark: SparkSession, root: str) -> DataFrame
     out, accuracy = run(_tx(spark, root), model_path=warehouse_root(spark) + "/models/category_nb")
     spark.conf.set("hearth.category_prediction.held_out_accuracy", f"{accuracy:.4f}")
     return out
+
+
+def merchant_spending(spark: SparkSession, root: str) -> DataFrame:
+    return merchants.merchant_spending(_tx(spark, root))

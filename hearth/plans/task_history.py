@@ -27,12 +27,12 @@ from hearth.sources.responses import field
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _plain(value: Any) -> Any:
+def plain_value(value: Any) -> Any:
     """The value with nulls left out of objects and whole numbers in one form."""
     if isinstance(value, dict):
-        return {k: _plain(v) for k, v in value.items() if v is not None}
+        return {k: plain_value(v) for k, v in value.items() if v is not None}
     if isinstance(value, list):
-        return [_plain(v) for v in value]
+        return [plain_value(v) for v in value]
     return int(value) if isinstance(value, float) and value.is_integer() else value
 
 
@@ -40,7 +40,7 @@ def content_digest(text: str | None) -> str | None:
     """Equal for JSON objects that differ only in key order, white space, null fields or their sync token."""
     if text is None:
         return None
-    record = _plain(json.loads(text))
+    record = plain_value(json.loads(text))
     if isinstance(record, dict):
         record.pop("sync_token", None)
     return hashlib.sha256(json.dumps(record, sort_keys=True).encode()).hexdigest()
