@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.llm.text import mix, pieces, shingles, strings, words
-from hearth.session import checkpoint_root
+from hearth.session import checkpoint_root, fresh_dir
 
 SIMILAR = 0.8
 SHINGLE = 5
@@ -237,6 +237,13 @@ def block_pairs(members: DataFrame) -> DataFrame:
     return met.select(*[side + n for side in ("", "other_") for n in names])
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as a written table, whose size Spark knows: if it is small, texts that are joined with it stay where they are."""
+    path = fresh_dir(checkpoint_root(rows.sparkSession), name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def links_across_groups(banded: DataFrame, groups: DataFrame, texts: DataFrame, weights, similar: float) -> DataFrame:
     """Links (id, typical) that join all groups that hold similar documents of one bucket.
 
@@ -247,7 +254,7 @@ def links_across_groups(banded: DataFrame, groups: DataFrame, texts: DataFrame,
     """
     members = banded.where(F.col("size") > TYPICAL + 1).join(groups, "id", "left").select(
         "key", "id", F.coalesce("group", "id").alias("group"), "marks")
-    likely = block_pairs(members.withColumn("shingles", F.lit(b""))).mapInArrow(_with_partner, "id long").distinct().checkpoint()
+    likely = _written(block_pairs(members.withColumn("shingles", F.lit(b""))).mapInArrow(_with_partner, "id long").distinct(), "likely")
     packed = texts.join(likely, "id").mapInArrow(_pack, "id long, shingles binary")
     return block_pairs(members.join(packed, "id")).mapInArrow(_join_groups(weights, similar), "id long, typical long").distinct()
 
@@ -298,8 +305,8 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     typical = ranked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= TYPICAL).select(
         "key", F.col("id").alias("typical"), F.col("marks").alias("typical_marks"))
     met = banded.select("key", "id", "marks").join(typical, "key").where("id != typical").select("id", "marks", "typical", "typical_marks")
-    pairs = met.mapInArrow(_alike, "id long, typical long").select(
-        F.greatest("id", "typical").alias("id"), F.least("id", "typical").alias("typical")).distinct().checkpoint()
+    pairs = _written(met.mapInArrow(_alike, "id long, typical long").select(
+        F.greatest("id", "typical").alias("id"), F.least("id", "typical").alias("typical")).distinct(), "pairs")
 
     shared = spark.sparkContext.broadcast(weights)
     by_id = texts.select(F.col("doc_id").alias("id"), "text")
