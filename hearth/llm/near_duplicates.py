@@ -174,31 +174,45 @@ def _verify(weights, similar: float):
     return verify
 
 
-def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """For each pair of blocks: ids, groups and contents of both, and which of their documents share enough samples across groups."""
+def _sides(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, np.ndarray, list[bytes]]]]:
+    """Both blocks of each pair: ids, groups and contents."""
     for batch in batches:
         for row in range(batch.num_rows):
-            sides = [[batch.column(side + c)[row].values for c in ("ids", "groups", "marks", "shingles")] for side in ("", "other_")]
-            (ids, groups, marks), (other_ids, other_groups, other_marks) = (
-                (i.to_numpy(), g.to_numpy(), np.frombuffer(b"".join(m.to_pylist()), np.uint8).reshape(-1, SAMPLES)) for i, g, m, _ in sides)
-            shared = np.zeros((len(ids), len(other_ids)), np.uint8)
-            for k in range(SAMPLES):
-                shared += marks[:, k, None] == other_marks[:, k]
-            near = (shared >= ALIKE) & (groups[:, None] != other_groups)
-            if np.array_equal(ids, other_ids):
-                near = np.triu(near)
-            yield (ids, groups, sides[0][3]), (other_ids, other_groups, sides[1][3]), np.nonzero(near)
+            ids, groups, contents = ([batch.column(side + c)[row].values for side in ("", "other_")] for c in ("ids", "groups", "contents"))
+            yield [(i.to_numpy(), g.to_numpy(), c.to_pylist()) for i, g, c in zip(ids, groups, contents)]
 
 
 def _with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (ids, *_), (other_ids, *_), (one, other) in _met(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(np.union1d(ids[one], other_ids[other]))], ["id"])
+    """Documents that share enough samples with one of another group."""
+    for (ids, groups, marks), (other_ids, other_groups, other_marks) in _sides(batches):
+        shared = np.zeros((len(ids), len(other_ids)), np.uint8)
+        for one, other in zip(*(np.frombuffer(b"".join(m), np.uint8).reshape(-1, SAMPLES).T.copy() for m in (marks, other_marks))):
+            shared += one[:, None] == other
+        near = (shared >= ALIKE) & (groups[:, None] != other_groups)
+        yield pa.RecordBatch.from_arrays([pa.array(np.union1d(ids[near.any(axis=1)], other_ids[near.any(axis=0)]))], ["id"])
+
+
+def similarities(texts: list[bytes], others: list[bytes], weights: np.ndarray) -> Iterator[np.ndarray]:
+    """For each of ``texts``, its weighted Jaccard similarity to all ``others``; both hold packed shingles."""
+    sides = [np.frombuffer(b"".join(t), np.uint64) for t in (texts, others)]
+    ends = np.cumsum([len(t) // 8 for t in texts])
+    names, place = np.unique(np.concatenate(sides) >> np.uint64(12), return_inverse=True)
+    weight = np.concatenate([(x & np.uint64(4095)).astype(float) for x in sides]) * weights[(names % np.uint64(COUNTERS)).astype(np.int64)][place]
+    (place, other_place), (weight, other_weight) = (np.split(x, [len(sides[0])]) for x in (place, weight))
+    of = np.repeat(np.arange(len(others)), [len(t) // 8 for t in others])
+    other_total = np.bincount(of, other_weight, len(others))
+    held = np.zeros(len(names))
+    for begin, end in zip(np.r_[0, ends[:-1]], ends):
+        held[place[begin:end]] = weight[begin:end]
+        shared = np.bincount(of, np.minimum(held[other_place], other_weight), len(others))
+        held[place[begin:end]] = 0
+        yield shared / np.maximum(weight[begin:end].sum() + other_total - shared, 1e-12)
 
 
 def _join_groups(weights, similar: float):
-    """Links that join groups within a pair of blocks; pairs that earlier links have joined are passed over."""
+    """Links that join groups within a pair of blocks; groups that earlier links have joined need no other."""
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (ids, groups, packed), (other_ids, other_groups, other_packed), (one, other) in _met(batches):
+        for (ids, groups, texts), (other_ids, other_groups, other_texts) in _sides(batches):
             above = {g: g for g in np.union1d(groups, other_groups).tolist()}
 
             def top(g: int) -> int:
@@ -206,13 +220,13 @@ def _join_groups(weights, similar: float):
                     above[g] = g = above[above[g]]
                 return g
 
-            texts, other_texts = ([np.frombuffer(t, np.uint64) for t in p.to_pylist()] for p in (packed, other_packed))
             links = []
-            for i, j in zip(one.tolist(), other.tolist()):
-                a, b = top(int(groups[i])), top(int(other_groups[j]))
-                if a != b and weighted_jaccard(texts[i], other_texts[j], weights.value) >= similar:
-                    above[a] = b
-                    links.append((int(ids[i]), int(other_ids[j])))
+            for i, scores in enumerate(similarities(texts, other_texts, weights.value)):
+                for j in np.flatnonzero((scores >= similar) & (other_groups != groups[i])).tolist():
+                    a, b = top(int(groups[i])), top(int(other_groups[j]))
+                    if a != b:
+                        above[a] = b
+                        links.append((int(ids[i]), int(other_ids[j])))
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["id", "typical"])
     return join
 
@@ -220,18 +234,17 @@ def _join_groups(weights, similar: float):
 def block_pairs(members: DataFrame) -> DataFrame:
     """Pairs of blocks of each bucket that holds several groups, but for those within its largest group.
 
-    ``members`` has ``key``, ``id``, ``group``, ``marks`` and ``shingles``. Each
+    ``members`` has ``key``, ``id``, ``group`` and binary ``content``. Each
     block is one row of arrays, bounded in documents and bytes.
     """
-    held = members.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("shingles")).alias("bytes"))
+    held = members.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("content")).alias("bytes"))
     mixed = held.groupBy("key").agg(
         F.max(F.struct("n", "group"))["group"].alias("largest"), F.count(F.lit(1)).alias("groups"),
         F.ceil(F.greatest(F.sum("n") / TOGETHER, F.sum("bytes") / TOGETHER_BYTES)).alias("blocks")).where("groups > 1")
-    contents = ["id", "group", "marks", "shingles"]
     blocks = members.join(mixed, "key").groupBy(
-        "key", (F.col("group") != F.col("largest")).alias("apart"), F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")).agg(F.collect_list(F.struct(*contents)).alias("m"))
-    names = ["ids", "groups", "marks", "shingles"]
-    blocks = blocks.select("key", "apart", "block", *[F.col(f"m.{c}").alias(n) for c, n in zip(contents, names)])
+        "key", (F.col("group") != F.col("largest")).alias("apart"), F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")).agg(F.collect_list(F.struct("id", "group", "content")).alias("m"))
+    names = ["ids", "groups", "contents"]
+    blocks = blocks.select("key", "apart", "block", *[F.col(f"m.{n[:-1]}").alias(n) for n in names])
     others = blocks.select("key", *[F.col(c).alias(f"other_{c}") for c in blocks.columns if c != "key"])
     met = blocks.where("apart").join(others, "key").where("not other_apart or block <= other_block")
     return met.select(*[side + n for side in ("", "other_") for n in names])
@@ -250,13 +263,13 @@ def links_across_groups(banded: DataFrame, groups: DataFrame, texts: DataFrame,
     ``banded`` has ``key``, ``id``, ``marks`` and the bucket's ``size``; ``groups``
     has ``id`` and ``group`` of linked documents; ``weights`` are broadcast. Buckets
     small enough to have been compared in full are passed over. Samples are compared
-    first; only documents with a likely partner are then compared by their shingles.
+    first; documents with a likely partner are then compared with each other by their shingles.
     """
     members = banded.where(F.col("size") > TYPICAL + 1).join(groups, "id", "left").select(
-        "key", "id", F.coalesce("group", "id").alias("group"), "marks")
-    likely = _written(block_pairs(members.withColumn("shingles", F.lit(b""))).mapInArrow(_with_partner, "id long").distinct(), "likely")
+        "key", "id", F.coalesce("group", "id").alias("group"), F.col("marks").alias("content"))
+    likely = _written(block_pairs(members).mapInArrow(_with_partner, "id long").distinct(), "likely")
     packed = texts.join(likely, "id").mapInArrow(_pack, "id long, shingles binary")
-    return block_pairs(members.join(packed, "id")).mapInArrow(_join_groups(weights, similar), "id long, typical long").distinct()
+    return block_pairs(members.drop("content").join(packed.withColumnRenamed("shingles", "content"), "id")).mapInArrow(_join_groups(weights, similar), "id long, typical long").distinct()
 
 
 def connected(links: DataFrame) -> DataFrame:

@@ -269,6 +269,19 @@ def test_samples_match_as_often_as_weighted_jaccard():
     assert abs((a == b).mean() - exact) < 0.04
 
 
+def test_blocks_are_compared_as_pairs_are():
+    rng = random.Random(8)
+    base = sentence(rng, 60).split()
+    found, counts, bounds = near_duplicates.shingle_counts(pa.array([" ".join(base[rng.randrange(20):rng.randrange(30, 60)] * (1 + i % 2)) for i in range(15)] + ["one"]))
+    weights = np.random.default_rng(2).uniform(1, 6, near_duplicates.COUNTERS).astype(np.float32)
+    packed = [found[a:b] << np.uint64(12) | counts[a:b].astype(np.uint64) for a, b in zip(bounds, bounds[1:])]
+    sides = packed[:9], packed[5:]
+    got = np.array(list(near_duplicates.similarities(*([t.tobytes() for t in side] + [b""] for side in sides), weights)))
+    want = [[near_duplicates.weighted_jaccard(one, other, weights) for other in sides[1]] for one in sides[0]]
+    np.testing.assert_allclose(got[:-1, :-1], want)
+    assert not got[-1].any() and not got[:, -1].any()
+
+
 def test_chains_are_one_group(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(30)] + [(51, 50)], "id long, typical long")
     assert {r.id: r.group for r in near_duplicates.connected(links).collect()} == {**{i: 0 for i in range(31)}, 50: 50, 51: 50}
