@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.plans import location as loc
-from hearth.plans import tracking
+from hearth.plans import meetings, tracking
 from hearth.plans.shared import calendar_dimension, time_of_day_dimension
 from hearth.session import checkpoint_root, use_utc, warehouse_root
 from hearth.sources.tables import read_table
@@ -82,6 +82,10 @@ def daily_time_per_place(spark: SparkSession, root: str) -> DataFrame:
     return loc.daily_time_per_place(_states(spark, root))
 
 
+def tracker_meetings(spark: SparkSession, root: str) -> DataFrame:
+    return meetings.tracker_meetings(_states(spark, root))
+
+
 def state_runs(spark: SparkSession, root: str) -> DataFrame:
     return loc.state_runs(_states(spark, root))
 

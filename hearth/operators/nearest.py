@@ -34,7 +34,7 @@ def in_space(lat: str, lon: str) -> dict[str, Column]:
     return {"_x": to_axis * F.cos(phi) * F.cos(lam), "_y": to_axis * F.cos(phi) * F.sin(lam), "_z": to_axis * (1 - squash) * F.sin(phi)}
 
 
-def _cubes(axis: str, radius: float) -> Column:
+def cubes_in_reach(axis: str, radius: float) -> Column:
     """The one or two cubes along an axis that hold all points within the radius."""
     reach = radius + SLACK
     return F.array_distinct(F.array(*[F.floor((F.col(axis) + way) / (2 * reach)) for way in (-reach, reach)]))
@@ -58,7 +58,7 @@ def nearest_within(points: DataFrame, others: DataFrame, radius: float, lat: str
         side = 2 * (near + SLACK)
         keyed = left
         for axis in ("_x", "_y", "_z"):
-            keyed = keyed.withColumn(f"c{axis}", F.explode(_cubes(axis, near)))
+            keyed = keyed.withColumn(f"c{axis}", F.explode(cubes_in_reach(axis, near)))
         cells = right.withColumns({f"d{a}": F.floor(F.col(f"o{a}") / side) for a in ("_x", "_y", "_z")})
         pairs = keyed.join(cells, [F.col(f"c{a}") == F.col(f"d{a}") for a in ("_x", "_y", "_z")])
         line = sum((F.pow(F.col(a) - F.col(f"o{a}"), 2) for a in ("_x", "_y", "_z")), F.lit(0.0))
