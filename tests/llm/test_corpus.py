@@ -249,6 +249,22 @@ def test_near_duplicates_are_grouped(spark):
     assert [groups[i] for i in range(20, 30)] == [0] * 5 + [4, 26, 26, 28, 28]
 
 
+def test_wanted_texts_are_found_without_moving_the_others(spark):
+    docs = spark.range(-2000, 3000).selectExpr("nullif(id, 7) AS id", "concat('text ', id) AS text")
+    ids = spark.range(-2000, 3000, 10).unionByName(spark.range(0, 100, 10))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = near_duplicates.holding(docs, ids)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        rows = [tuple(r) for r in found.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {(i, f"text {i}") for i in range(-2000, 3000, 10)} <= set(rows)
+    assert len(rows) == len(set(rows)) < 520
+
+
 def test_all_texts_of_one_id_are_one_group(spark):
     rng = random.Random(7)
     base = [sentence(rng, 50) for _ in range(5)]
