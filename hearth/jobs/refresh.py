@@ -51,7 +51,7 @@ STEPS = [
 ]
 SOURCES = ["bank_transactions", "budget_lines", "owned_sets", "set_catalogue", "set_parts",
            "set_minifigs", "device_states", "address_lookups"]
-# Facts that grow with the data are written partitioned by their date.
+# Facts that grow with the data are written partitioned by their date, whose rows their models keep together.
 PARTITIONS = {"position_movement_fact": ["event_date_id"]}
 
 
@@ -65,7 +65,7 @@ def refresh_warehouse(spark: SparkSession, root: str, out: str) -> list[tuple[st
 
     counts = []
     for name, build in STEPS:
-        path = publish_table(build(spark, tables, published), out, name, PARTITIONS.get(name))
+        path = publish_table(build(spark, tables, published), out, name, PARTITIONS.get(name), gathered=True)
         counts.append((name, spark.read.parquet(path).count()))
     return counts
 

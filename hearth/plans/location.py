@@ -81,15 +81,16 @@ def position_movement_fact(states: DataFrame) -> DataFrame:
     The previous row follows the order (last_changed, entity_id, last_updated,
     latitude, longitude), NULLs last. The order is split by hour of
     ``last_changed`` (fixes without one by tracker), so no task sorts the
-    whole history.
+    whole history. Fixes of one day stay in one task, so that the fact can be
+    written by date without another shuffle.
     """
     rows = states.select("entity_id", "state", "last_changed", "last_updated", LAT, LON,
                          "attributes__gps_accuracy", "attributes__speed", "attributes__course")
     order = [Key("last_changed"), Key("entity_id"), Key("last_updated"), Key(LAT), Key(LON)]
-    buckets = [(F.date_trunc("hour", "last_changed"), True),
+    buckets = [(utc_date("last_changed"), True), (F.date_trunc("hour", "last_changed"), True),
                (F.when(F.col("last_changed").isNull(), F.col("entity_id")), True)]
     rows = previous_row(rows, order, buckets,
-                        {"start_event_at": "last_changed", "_prev_lat": LAT, "_prev_lon": LON})
+                        {"start_event_at": "last_changed", "_prev_lat": LAT, "_prev_lon": LON}, together=[0, 2])
     rows = with_ellipsoid_distance(rows, "_prev_lat", "_prev_lon", LAT, LON, "aerial_distance")
     return rows.select(
         location_key().alias("location_id"),

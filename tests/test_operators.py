@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from pathlib import Path
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from hearth.operators.merge import latest_per_key, merge_upsert
 from hearth.operators.ordered import Key, previous_row, running_totals
 from hearth.operators.stats import exact_median
+from hearth.sources.writers import publish_table
 
 
 def _events(spark, n=400, seed=7):
@@ -35,6 +37,18 @@ def test_bucketed_windows_equal_plain_windows(spark):
     assert a == b
 
 
+def test_previous_rows_need_no_join_and_are_written_by_day_as_they_are(spark, tmp_path):
+    df = _events(spark).repartition(5)
+    buckets = [(F.col("day"), True), (F.floor(F.col("seq") / 100), True)]
+    got = previous_row(df, [Key("day"), Key("seq")], buckets, {"prev_seq": "seq", "prev_v": "v"}, together=[0])
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
+    path = Path(publish_table(got, str(tmp_path), "facts", ["day"], gathered=True))
+    assert [len(list(day.glob("*.parquet"))) for day in path.glob("day=*")] == [1] * 9
+    w = Window.orderBy(F.col("day").asc_nulls_last(), "seq")
+    want = df.select("g", "seq", "v", F.lag("seq").over(w).alias("prev_seq"), F.lag("v").over(w).alias("prev_v"), "day")
+    assert sorted(map(str, spark.read.parquet(str(path)).select(want.columns).collect())) == sorted(map(str, want.collect()))
+
+
 def test_upsert_replaces_and_is_idempotent(spark):
     cur = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     batch = spark.createDataFrame([(2, "c"), (3, "d")], "k int, v string")
