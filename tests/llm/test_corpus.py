@@ -88,6 +88,22 @@ def test_passage_of_many_documents_is_not_sorted_in_one_task(spark, monkeypatch)
     assert sorted(map(tuple, repeats.remove_repeats(docs).collect())) == plain and sum(row[2] > 0 for row in plain) == 39
 
 
+def test_only_suffixes_that_share_their_first_bytes_are_sorted(monkeypatch):
+    rng = np.random.default_rng(3)
+    alone, passage = ([rng.integers(0, 256, n, np.uint8).tobytes() for _ in range(30)] for n in (180, 120))
+    # Passage 0 comes twice in document 5 and once in one without an id. Row 7 is repeated in full.
+    rows = [(5, 1, 0, passage[0]), (5, 1, 400, passage[0] + b"x"), (repeats.NO_ID, 2, 3, b"y" + passage[0]), (7, 3, 9, passage[1]), (7, 3, 9, passage[1])]
+    rows += [(100 + i, 0, 0, text) for i, text in enumerate(alone)]
+    doc, mark, start, data = zip(*rows)
+    batch = pa.RecordBatch.from_arrays([pa.array([1] * len(rows), pa.int64()), pa.array(doc, pa.int64()), pa.array(mark, pa.int32()), pa.array(start, pa.int32()),
+                                        pa.array(data, pa.binary())], ["name", "doc", "mark", "start", "bytes"])
+    sizes, match = [], repeats.earlier_matches
+    monkeypatch.setattr(repeats, "earlier_matches", lambda data, suffixes, *rest: sizes.append(len(suffixes)) or match(data, suffixes, *rest))
+    found = pa.Table.from_batches(repeats._match_suffixes(100)(iter([batch]))).to_pylist()
+    assert [tuple(row.values()) for row in found] == [(5, 1, 400, 21), (repeats.NO_ID, 2, 4, 21)]
+    assert sizes == [5 * 21]
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a.example/", "<p>é</p>"), (2, None, None), (3, "http://c.example/\r\nx", "<p>é</p>"), (4, "u", ""), (None, "v", "<p>é</p>"), (5, "w", "y" * 100_000)]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
