@@ -9,7 +9,7 @@ far, and every older snapshot, as it was.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.plans import finance as fin
@@ -65,8 +65,11 @@ def refresh_warehouse(spark: SparkSession, root: str, out: str) -> list[tuple[st
 
     counts = []
     for name, build in STEPS:
-        path = publish_table(build(spark, tables, published), out, name, PARTITIONS.get(name), gathered=True)
-        counts.append((name, spark.read.parquet(path).count()))
+        # Rows are counted as they are written, so that no table is read back for it.
+        written = Observation()
+        table = build(spark, tables, published).observe(written, F.count(F.lit(1)).alias("rows"))
+        publish_table(table, out, name, PARTITIONS.get(name), gathered=True)
+        counts.append((name, written.get["rows"]))
     return counts
 
 
