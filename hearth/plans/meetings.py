@@ -17,6 +17,7 @@ from hearth.session import checkpoint_root
 
 HOUR = 3_600_000_000
 DAY = 24 * HOUR
+AXES = ("_x", "_y", "_z")
 
 
 def stays(states: DataFrame) -> DataFrame:
@@ -37,6 +38,26 @@ def stays(states: DataFrame) -> DataFrame:
     return steps.where("_place is not null and _from < since").select("entity_id", F.col("_from").alias("since"), F.col("since").alias("until"), "_place.*")
 
 
+def in_cubes(parts: DataFrame, radius: float) -> DataFrame:
+    """Adds each part's point in space, and its cube as ``d_x``, ``d_y`` and ``d_z``."""
+    return parts.withColumns(in_space(LAT, LON)).withColumns({f"d{a}": F.floor(F.col(a) / (2 * (radius + SLACK))) for a in AXES})
+
+
+def copies_ahead(placed: DataFrame, radius: float) -> DataFrame:
+    """Each part in its own cube, and ``copied`` to the cubes in reach that sort after it, as ``c_x``, ``c_y`` and ``c_z``.
+
+    Of two parts in different cubes, only one has to come to the other. Points in space
+    are left out: they are soon found again from the coordinates, and take much to shuffle.
+    """
+    parts = [c for c in placed.columns if c not in AXES and c not in [f"d{a}" for a in AXES]]
+    placed = placed.withColumn("copied", F.lit(False))
+    for axis in AXES:
+        cube, own = F.col(f"c{axis}"), F.col(f"d{axis}")
+        placed = placed.withColumn(f"c{axis}", F.explode(cubes_in_reach(axis, radius)))
+        placed = placed.where(F.col("copied") | (cube >= own)).withColumn("copied", F.col("copied") | (cube > own))
+    return placed.select(*parts, *[f"c{a}" for a in AXES], "copied")
+
+
 def tracker_meetings(states: DataFrame, radius: float = 150.0) -> DataFrame:
     """One row per pair of trackers and unbroken stretch of time at most ``radius`` metres apart.
 
@@ -46,18 +67,19 @@ def tracker_meetings(states: DataFrame, radius: float = 150.0) -> DataFrame:
     checkpoint_root(states.sparkSession)
     hours = F.explode(F.sequence(F.floor(F.col("since") / HOUR), F.floor((F.col("until") - 1) / HOUR)))
     parts = stays(states).withColumn("hour", hours).withColumns({
-        "since": F.greatest("since", F.col("hour") * HOUR), "until": F.least("until", (F.col("hour") + 1) * HOUR), **in_space(LAT, LON)}).checkpoint()
-    axes = ("_x", "_y", "_z")
-    one = parts
-    for axis in axes:
-        one = one.withColumn(f"c{axis}", F.explode(cubes_in_reach(axis, radius)))
-    other = parts.select(*[F.col(c).alias(f"o_{c}") for c in parts.columns], *[F.floor(F.col(a) / (2 * (radius + SLACK))).alias(f"d{a}") for a in axes])
-    line = sum((F.pow(F.col(a) - F.col(f"o_{a}"), 2) for a in axes), F.lit(0.0))
-    met = one.join(other, [F.col("hour") == F.col("o_hour"), *[F.col(f"c{a}") == F.col(f"d{a}") for a in axes], F.col("entity_id") < F.col("o_entity_id"),
+        "since": F.greatest("since", F.col("hour") * HOUR), "until": F.least("until", (F.col("hour") + 1) * HOUR)})
+    placed = in_cubes(parts, radius).checkpoint()
+    one = copies_ahead(placed, radius)
+    other = placed.select(*[F.col(c).alias(f"o_{c}") for c in parts.columns], *[f"d{a}" for a in AXES])
+    here, there = in_space(LAT, LON), in_space(f"o_{LAT}", f"o_{LON}")
+    line = sum((F.pow(here[a] - there[a], 2) for a in AXES), F.lit(0.0))
+    met = one.join(other, [F.col("hour") == F.col("o_hour"), *[F.col(f"c{a}") == F.col(f"d{a}") for a in AXES],
+                           F.when(F.col("copied"), F.col("entity_id") != F.col("o_entity_id")).otherwise(F.col("entity_id") < F.col("o_entity_id")),
                            F.col("since") < F.col("o_until"), F.col("o_since") < F.col("until"), line <= (radius + SLACK) ** 2])
-    met = met.where(ellipsoid_distance(LAT, LON, f"o_{LAT}", f"o_{LON}") <= radius)
-    met = met.select(F.col("entity_id").alias("tracker_a"), F.col("o_entity_id").alias("tracker_b"),
-                     F.greatest("since", "o_since").alias("since"), F.least("until", "o_until").alias("until")).checkpoint()
+    both = [F.struct(*[F.col(f"{o}{c}").alias(c) for c in ("entity_id", LAT, LON)]) for o in ("", "o_")]
+    met = met.select(F.least(*both).alias("a"), F.greatest(*both).alias("b"), F.greatest("since", "o_since").alias("since"), F.least("until", "o_until").alias("until"))
+    met = met.where(ellipsoid_distance(*[F.col(t)[c] for t in "ab" for c in (LAT, LON)]) <= radius)
+    met = met.select(F.col("a.entity_id").alias("tracker_a"), F.col("b.entity_id").alias("tracker_b"), "since", "until").checkpoint()
 
     # Parts of a pair never overlap; those that touch are one stretch.
     pair, order, days = ["tracker_a", "tracker_b"], [Key("since")], [(F.floor(F.col("since") / DAY), True)]

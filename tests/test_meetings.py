@@ -7,7 +7,7 @@ import numpy as np
 
 from hearth.functions.geo import vincenty_metres
 from hearth.plans.location import LAT, LON
-from hearth.plans.meetings import tracker_meetings
+from hearth.plans.meetings import copies_ahead, in_cubes, tracker_meetings
 
 START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 SCHEMA = f"entity_id string, last_changed timestamp, last_updated timestamp, _loaded_at timestamp, {LAT} double, {LON} double"
@@ -62,3 +62,24 @@ def test_times_together_equal_all_pairs(spark):
             elif (a, b) in since:
                 want.append((a, b, since.pop((a, b)), minute))
     assert found(spark, rows) == sorted(want) and len(want) > 20
+
+
+def test_each_pair_of_cubes_is_compared_from_one_side(spark):
+    rng = random.Random(8)
+    trackers = [f"t{i:02}" for i in range(60)]
+    rng.shuffle(trackers)
+    places = [(56 + rng.random() / 100, 10 + rng.random() / 100) for _ in trackers]
+    rows = [row(t, minute, place) for t, place in zip(trackers, places) for minute in (0, 30)]
+    # Neither rows without a tracker nor a second row of a fix add a pair.
+    rows += [row(None, 0, places[0]), row(None, 30, places[0]), rows[0]]
+    lat, lon = np.array(places).T
+    first, second = np.triu_indices(len(places), 1)
+    near = vincenty_metres(lat[first], lon[first], lat[second], lon[second]) <= 150
+    want = sorted((*sorted((trackers[a], trackers[b])), 0, 30) for a, b in zip(first[near], second[near]))
+    assert found(spark, rows) == want and len(want) > 20
+
+    copies = copies_ahead(in_cubes(spark.createDataFrame(places, f"{LAT} double, {LON} double"), 150.0), 150.0).collect()
+    assert sum(not c.copied for c in copies) == len(places)
+    # With copies to all cubes in reach it would be eight a place.
+    assert len(copies) < 6 * len(places)
+    assert not {"_x", "_y", "_z"} & set(copies[0].asDict())
