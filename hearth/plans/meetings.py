@@ -31,10 +31,10 @@ def stays(states: DataFrame) -> DataFrame:
         F.max(F.struct("last_updated", "_loaded_at", LAT, LON)).alias("at"))
     fixes = fixes.select("entity_id", "since", F.when(on_earth(f"at.{LAT}", f"at.{LON}"), F.struct(f"at.{LAT}", f"at.{LON}")).alias("place"))
     order, days = [Key("since")], [(F.floor(F.col("since") / DAY), True)]
-    moves = previous_row(fixes, order, days, {"_before": "place", "_earlier": "since"}, partition_by=["entity_id"])
+    moves = previous_row(fixes, order, days, {"_before": "place", "_earlier": "since"}, partition_by=["entity_id"], together=[0])
     moves = moves.where(F.col("_earlier").isNull() | ~F.col("place").eqNullSafe(F.col("_before"))).select("entity_id", "since", "place")
     ends = fixes.groupBy("entity_id").agg(F.max("since").alias("since")).withColumn("place", F.lit(None).cast(fixes.schema["place"].dataType))
-    steps = previous_row(moves.unionByName(ends).checkpoint(), order, days, {"_from": "since", "_place": "place"}, partition_by=["entity_id"])
+    steps = previous_row(moves.unionByName(ends).checkpoint(), order, days, {"_from": "since", "_place": "place"}, partition_by=["entity_id"], together=[0])
     return steps.where("_place is not null and _from < since").select("entity_id", F.col("_from").alias("since"), F.col("since").alias("until"), "_place.*")
 
 

@@ -7,7 +7,7 @@ import numpy as np
 
 from hearth.functions.geo import vincenty_metres
 from hearth.plans.location import LAT, LON
-from hearth.plans.meetings import copies_ahead, in_cubes, tracker_meetings
+from hearth.plans.meetings import copies_ahead, in_cubes, stays, tracker_meetings
 
 START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 SCHEMA = f"entity_id string, last_changed timestamp, last_updated timestamp, _loaded_at timestamp, {LAT} double, {LON} double"
@@ -83,3 +83,11 @@ def test_each_pair_of_cubes_is_compared_from_one_side(spark):
     # With copies to all cubes in reach it would be eight a place.
     assert len(copies) < 6 * len(places)
     assert not {"_x", "_y", "_z"} & set(copies[0].asDict())
+
+
+def test_stays_need_no_join(spark):
+    rows = [row("a", 0, HOME), row("a", 10, HOME), row("a", 3000, AWAY), row("a", 6000, HOME), row(None, 0, HOME), row(None, 5, AWAY)]
+    found_stays = stays(spark.createDataFrame(rows, SCHEMA))
+    assert "Join" not in found_stays._jdf.queryExecution().optimizedPlan().toString()
+    minutes = [(r.entity_id, *((t - START.timestamp() * 1e6) / 6e7 for t in (r.since, r.until))) for r in found_stays.collect()]
+    assert sorted(minutes, key=str) == [("a", 0, 3000), ("a", 3000, 6000), (None, 0, 5)]
